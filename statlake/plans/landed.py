@@ -23,6 +23,7 @@ from statlake.operators.headers import GDP_FRAGMENTS, gdp_resolution, slug_names
 from statlake.plans.series import DatasetFailed
 from statlake.sources import archives as A
 from statlake.sources.tables import API_PAYLOADS, LANDED_FILES, read_table
+from statlake.sources.workbook import workbook_rows
 
 REVENUE = "receita"
 BUDGET = "orcamentos"
@@ -201,6 +202,12 @@ def gold_gdp(landed: DataFrame) -> DataFrame:
     return gdp_from_rows(gdp_rows(landed))
 
 
+def gdp_from_workbook(archives: DataFrame) -> DataFrame:
+    """Gold GDP from zipped spreadsheet releases (first sheet, first row as
+    header), under the same rules as the CSV release."""
+    return gdp_from_rows(workbook_rows(archives))
+
+
 def gdp_state_year(gold: DataFrame) -> DataFrame:
     """Municipal values summed to state and year; per-capita GDP is not summed."""
     sums = [money_sum(F.col(c)).alias(c)
