@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,19 +104,23 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
 
 
 def publish_by_file(df: DataFrame, table_path: str, cluster_by: list[str],
-                    partition_col: str = "file_id") -> None:
+                    partition_col: str = "file_id") -> int:
     """Replace the partitions of the batches present in ``df`` only.
 
     Rows are range-partitioned on ``cluster_by`` (partition column first,
     then a row key) before writing: a very large file spreads over many
     tasks, small files share one, and each task writes few partition
-    folders, so neither skew nor a flood of small files arises.
+    folders, so neither skew nor a flood of small files arises.  Returns the
+    rows written, counted while writing.
     """
-    df = df.repartitionByRange(*[F.col(c) for c in cluster_by])
+    written = Observation(f"written_{new_run_id()}")
+    df = df.repartitionByRange(*[F.col(c) for c in cluster_by]).observe(
+        written, F.count(F.lit(1)).alias("rows"))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(table_path))
+    return int(written.get["rows"])
 
 
 def read_by_file(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:

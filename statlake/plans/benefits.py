@@ -258,6 +258,37 @@ def top_municipalities_month(silver: DataFrame, k: int = 10) -> DataFrame:
                          "nome_municipio", "valor_pago")
 
 
+def benefit_concentration(silver: DataFrame, top_fraction: float = 0.1) -> DataFrame:
+    """How concentrated each state's monthly benefit money is across its
+    municipalities: the share received by the top tenth of municipalities
+    (rounded up) and by the single largest one.
+
+    Totals are reduced to one row per municipality and month before the
+    window, so each window partition holds one state's municipalities.
+    """
+    per = (silver.filter(F.col("uf").isNotNull() & F.col("cod_municipio_siafi").isNotNull()
+                         & F.col("referencia_data").isNotNull())
+                 .groupBy("uf", "referencia_data", "cod_municipio_siafi")
+                 .agg(money_sum(F.col("valor")).alias("total"))
+                 .filter(F.col("total").isNotNull()))
+    w = Window.partitionBy("uf", "referencia_data")
+    ranked = (per.withColumn("rn", F.row_number().over(w.orderBy(F.col("total").desc(),
+                                                                   F.col("cod_municipio_siafi"))))
+                 .withColumn("n", F.count(F.lit(1)).over(w)))
+    top = F.col("rn") <= F.ceil(F.col("n") * F.lit(top_fraction))
+    agg = ranked.groupBy("uf", "referencia_data").agg(
+        F.count(F.lit(1)).alias("municipios"),
+        F.sum(F.col("total").cast("decimal(38,6)")).cast("double").alias("valor_total"),
+        F.sum(F.when(top, F.col("total").cast("decimal(38,6)"))).cast("double").alias("_top"),
+        F.min_by("cod_municipio_siafi", "rn").alias("maior_municipio"),
+        F.max_by("total", F.col("rn") * -1).alias("_max"))
+    positive = F.col("valor_total") > 0
+    return agg.select("uf", "referencia_data", "municipios", "valor_total",
+                      F.when(positive, F.col("_top") / F.col("valor_total")).alias("share_top10"),
+                      "maior_municipio",
+                      F.when(positive, F.col("_max") / F.col("valor_total")).alias("share_maior"))
+
+
 def repeated_payments(silver: DataFrame) -> DataFrame:
     """Ids paid more than once for the same reference month."""
     return (_paid(silver).groupBy("nis", "referencia_data").agg(
@@ -503,6 +534,7 @@ beneficiary_churn_query = _over_silver(beneficiary_churn)
 beneficiary_spells_query = _over_silver(beneficiary_spells)
 top_municipalities_month_query = _over_silver(top_municipalities_month)
 repeated_payments_query = _over_silver(repeated_payments)
+benefit_concentration_query = _over_silver(benefit_concentration)
 payment_anomaly_flags_query = _over_silver(payment_anomaly_flags)
 approx_distinct_beneficiaries_query = _over_silver(approx_distinct_beneficiaries)
 approx_beneficiaries_per_municipality_query = _over_silver(approx_beneficiaries_per_municipality)

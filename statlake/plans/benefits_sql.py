@@ -286,3 +286,25 @@ SELECT file_id, mes, landed_at,
        CAST(coalesce(per.n, 0) AS BIGINT) AS linhas
 FROM d LEFT JOIN per USING (file_id)
 WHERE landed_at > due + INTERVAL 60 DAY"""
+
+BENEFIT_CONCENTRATION_SQL = f"""WITH {FILES_CTE},
+per AS (
+  SELECT uf, referencia_data, cod_municipio_siafi, sum(TRY_CAST(valor AS DECIMAL(38,6))) AS total
+  FROM silver WHERE uf IS NOT NULL AND cod_municipio_siafi IS NOT NULL AND referencia_data IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING sum(TRY_CAST(valor AS DECIMAL(38,6))) IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY uf, referencia_data ORDER BY total DESC, cod_municipio_siafi) AS rn,
+         count(*) OVER (PARTITION BY uf, referencia_data) AS n
+  FROM per
+),
+a AS (
+  SELECT uf, referencia_data, count(*) AS municipios, CAST(sum(total) AS DOUBLE) AS valor_total,
+         CAST(sum(total) FILTER (WHERE rn <= ceil(n * 0.1)) AS DOUBLE) AS top,
+         arg_min(cod_municipio_siafi, rn) AS maior_municipio, CAST(arg_min(total, rn) AS DOUBLE) AS mx
+  FROM r GROUP BY 1, 2
+)
+SELECT uf, referencia_data, municipios, valor_total,
+       CASE WHEN valor_total > 0 THEN top / valor_total END AS share_top10, maior_municipio,
+       CASE WHEN valor_total > 0 THEN mx / valor_total END AS share_maior
+FROM a"""

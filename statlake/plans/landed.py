@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -110,6 +110,20 @@ def revenue_execution(gold: DataFrame) -> DataFrame:
                                                  F.col("arrecadado") / F.col("previsto") * 100))
 
 
+def revenue_origin_mix(gold: DataFrame) -> DataFrame:
+    """Collected revenue per year, category and origin, with the origin's
+    share of its category's yearly total (archives with an origin column)."""
+    per = (gold.filter(F.col("origem_receita").isNotNull() & F.col("ano").isNotNull())
+               .groupBy("ano", "categoria_economica", "origem_receita")
+               .agg(money_sum(F.col("total_arrecadado")).alias("arrecadado"),
+                    F.sum("qtd_lancamentos").cast("long").alias("lancamentos")))
+    w = Window.partitionBy("ano", "categoria_economica")
+    total = F.sum(F.col("arrecadado").cast("decimal(38,6)")).over(w).cast("double")
+    return per.withColumn("_t", total).select(
+        "ano", "categoria_economica", "origem_receita", "arrecadado", "lancamentos",
+        F.when(F.col("_t") != 0, F.col("arrecadado") / F.col("_t")).alias("share_categoria"))
+
+
 # ---------------------------------------------------------------------------
 # Budget
 
@@ -341,6 +355,10 @@ def gold_revenue_query(spark, base_dir):
     return gold_revenue(silver_revenue(revenue_rows(_landed(spark, base_dir))))
 
 
+def revenue_origin_mix_query(spark, base_dir):
+    return revenue_origin_mix(gold_revenue_query(spark, base_dir))
+
+
 def revenue_execution_query(spark, base_dir):
     return revenue_execution(gold_revenue_query(spark, base_dir))
 
