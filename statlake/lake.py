@@ -103,19 +103,21 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
-def publish_by_file(df: DataFrame, table_path: str, cluster_by: list[str],
-                    partition_col: str = "file_id") -> int:
+def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None,
+                    chunk_rows: int = 1_000_000, partition_col: str = "file_id") -> int:
     """Replace the partitions of the batches present in ``df`` only.
 
-    Rows are range-partitioned on ``cluster_by`` (partition column first,
-    then a row key) before writing: a very large file spreads over many
-    tasks, small files share one, and each task writes few partition
-    folders, so neither skew nor a flood of small files arises.  Returns the
-    rows written, counted while writing.
+    Rows are hash-partitioned on the batch column plus, with ``chunk_col``,
+    the chunk ``chunk_col div chunk_rows``: a very large file is written by
+    one task per chunk, a small file by one task, and each task writes few
+    partition folders, so neither skew nor a flood of small files arises.
+    Returns the rows written, counted while writing.
     """
+    keys = [F.col(partition_col)]
+    if chunk_col is not None:
+        keys.append(F.floor(F.col(chunk_col) / F.lit(chunk_rows)))
     written = Observation(f"written_{new_run_id()}")
-    df = df.repartitionByRange(*[F.col(c) for c in cluster_by]).observe(
-        written, F.count(F.lit(1)).alias("rows"))
+    df = df.repartition(*keys).observe(written, F.count(F.lit(1)).alias("rows"))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)

@@ -113,15 +113,20 @@ def _file_columns(files: DataFrame, accepted_only: bool = True) -> DataFrame:
                       *[F.col(f"idx_{t}") for t in BENEFIT_TARGETS])
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``.
+def line_copies(lines: DataFrame) -> DataFrame:
+    """One row per ``(file_id, line_no)`` with the number of copies landed.
 
-    Repeated rows under one key are exact copies, so a hash distinct over the
-    three columns removes them.  This shuffle on the line key spreads evenly
+    Repeated rows under one key are exact copies, so grouping on the three
+    columns removes them.  This shuffle on the line key spreads evenly
     however large a file or municipality is, and the parsing that follows it
     runs at full parallelism even when the input arrives in few splits.
     """
-    return lines.select("file_id", "line_no", "line").distinct()
+    return lines.groupBy("file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per ``(file_id, line_no)`` (see :func:`line_copies`)."""
+    return line_copies(lines).drop("copies")
 
 
 def parsed_lines(files: DataFrame, lines: DataFrame, accepted_only: bool = True,
@@ -382,7 +387,7 @@ def benefit_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def payment_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: layout status, lines, repeats and lines lacking an id,
     amount or month (the last three for accepted files only)."""
-    copies = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    copies = line_copies(lines)
     per_file_lines = copies.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("copies") - 1).alias("repeated"))

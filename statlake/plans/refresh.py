@@ -19,6 +19,9 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructField, StructType)
 
 from statlake import lake as K
+from statlake.functions.numbers import parse_decimal_comma
+from statlake.operators.headers import GDP_MEASURE_EXCLUDE, GDP_MEASURE_WORDS
+from statlake.operators.schema import convert_matching_keys
 from statlake.plans import benefits as B
 from statlake.plans import hdi as HD
 from statlake.plans import landed as L
@@ -88,11 +91,11 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> int:
     silver_path, gold_path = ctx.path("silver", "gold_benefits"), ctx.path("gold", "gold_benefits")
     accepted = status.filter(F.col("status") == "ok").select("file_id")
     silver = B.silver_benefits(files, lines)
-    K.publish_by_file(silver, silver_path, ["file_id", "line_no"])
+    K.publish_by_file(silver, silver_path, "line_no")
     loaded = K.read_by_file(ctx.spark, silver_path, SILVER_BENEFITS_SCHEMA).join(
         accepted, "file_id", "left_semi")
     gold = B.gold_benefits(loaded)
-    K.publish_by_file(gold, gold_path, ["file_id", "uf", "cod_municipio_siafi"])
+    K.publish_by_file(gold, gold_path)
     written = K.read_by_file(ctx.spark, gold_path, GOLD_BENEFITS_SCHEMA).join(accepted, "file_id", "left_semi")
     per_file = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("gold_rows"))
     read = loaded.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
@@ -114,12 +117,12 @@ def job_benefits(ctx: Context) -> int:
 def job_revenue(ctx: Context) -> int:
     landed = ctx.table(LANDED_FILES)
     rows = L.revenue_rows(landed)
-    K.publish_by_file(rows, ctx.path("bronze", "gold_revenue"), ["file_id", "member", "line_no"])
+    K.publish_by_file(rows, ctx.path("bronze", "gold_revenue"), "line_no")
     bronze = ctx.spark.read.parquet(ctx.path("bronze", "gold_revenue"))
     silver = L.silver_revenue(bronze.select("file_id", "member", "line_no", "fields"))
-    K.publish_by_file(silver, ctx.path("silver", "gold_revenue"), ["file_id", "line_no"])
+    K.publish_by_file(silver, ctx.path("silver", "gold_revenue"), "line_no")
     silver_back = ctx.spark.read.parquet(ctx.path("silver", "gold_revenue"))
-    K.publish_by_file(L.gold_revenue(silver_back), ctx.path("gold", "gold_revenue"), ["file_id", "ano", "mes"])
+    K.publish_by_file(L.gold_revenue(silver_back), ctx.path("gold", "gold_revenue"))
     listing = A.archive_listing(landed.filter(F.col("dataset") == L.REVENUE))
     ctx.report("gold_revenue", listing.filter(~F.col("readable")).select("file_id").distinct())
     return K.read_by_file(ctx.spark, ctx.path("gold", "gold_revenue"), GOLD_REVENUE_SCHEMA).count()
@@ -142,10 +145,12 @@ def job_gdp(ctx: Context) -> int:
     bronze = K.read_current(ctx.spark, ctx.path("bronze", "gold_gdp"))
     cols = L.gdp_header_columns(bronze).select("file_id", "member", "slugs")
     _, data = A.header_and_rows(bronze)
+    n = F.least(F.size("slugs"), F.size("fields"))
+    text = F.map_from_arrays(F.slice("slugs", 1, n), F.slice("fields", 1, n))
     silver = data.join(cols, ["file_id", "member"]).select(
-        "file_id", "line_no", F.map_from_arrays(
-            F.slice("slugs", 1, F.least(F.size("slugs"), F.size("fields"))),
-            F.slice("fields", 1, F.least(F.size("slugs"), F.size("fields")))).alias("values"))
+        "file_id", "line_no", text.alias("texto"),
+        convert_matching_keys(text, GDP_MEASURE_WORDS, (GDP_MEASURE_EXCLUDE,),
+                              parse_decimal_comma).alias("medidas"))
     K.publish_replace(silver, ctx.path("silver", "gold_gdp"), ctx.run_id)
     return K.publish_replace(L.gdp_from_rows(bronze), ctx.path("gold", "gold_gdp"), ctx.run_id)
 

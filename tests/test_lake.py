@@ -24,10 +24,10 @@ def test_failed_validation_keeps_previous_version(spark, scratch):
 def test_by_file_replaces_only_its_partitions(spark, scratch):
     path = f"{scratch}/g"
     first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "file_id long, v string")
-    K.publish_by_file(first, path, ["file_id", "v"])
+    K.publish_by_file(first, path)
     again = spark.createDataFrame([(1, "z")], "file_id long, v string")
-    K.publish_by_file(again, path, ["file_id", "v"])
-    K.publish_by_file(again, path, ["file_id", "v"])
+    K.publish_by_file(again, path)
+    K.publish_by_file(again, path)
     rows = sorted((r.file_id, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [(1, "z"), (2, "c")]
 
