@@ -83,7 +83,7 @@ class Context:
 # ---------------------------------------------------------------------------
 # Benefits (and the file-partitioned load used by incremental runs)
 
-def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> int:
+def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tuple[int, int]:
     """Load the given payment files: silver and gold partitions of these files
     are replaced; a per-file report of lines read and gold rows written is
     kept.  Returns the gold rows written."""
@@ -104,20 +104,23 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> int:
                             F.coalesce("lines_read", F.lit(0)).alias("lines_read"),
                             F.coalesce("gold_rows", F.lit(0)).alias("gold_rows")))
     ctx.report("gold_benefits", report)
-    return written.count()
+    K.publish_by_file(B.quarantine_bad_lines(files, lines), ctx.path("quarantine", "gold_benefits"),
+                      "line_no")
+    totals = report.agg(F.sum("lines_read").alias("r"), F.sum("gold_rows").alias("w")).first()
+    return int(totals.r or 0), int(totals.w or 0)
 
 
-def job_benefits(ctx: Context) -> int:
+def job_benefits(ctx: Context) -> tuple[int, int]:
     return load_benefit_files(ctx, ctx.table(PAYMENT_FILES), ctx.table(PAYMENT_LINES))
 
 
 # ---------------------------------------------------------------------------
 # Archive datasets
 
-def job_revenue(ctx: Context) -> int:
+def job_revenue(ctx: Context) -> tuple[int, int]:
     landed = ctx.table(LANDED_FILES)
     rows = L.revenue_rows(landed)
-    K.publish_by_file(rows, ctx.path("bronze", "gold_revenue"), "line_no")
+    read = K.publish_by_file(rows, ctx.path("bronze", "gold_revenue"), "line_no")
     bronze = ctx.spark.read.parquet(ctx.path("bronze", "gold_revenue"))
     silver = L.silver_revenue(bronze.select("file_id", "member", "line_no", "fields"))
     K.publish_by_file(silver, ctx.path("silver", "gold_revenue"), "line_no")
@@ -125,23 +128,23 @@ def job_revenue(ctx: Context) -> int:
     K.publish_by_file(L.gold_revenue(silver_back), ctx.path("gold", "gold_revenue"))
     listing = A.archive_listing(landed.filter(F.col("dataset") == L.REVENUE))
     ctx.report("gold_revenue", listing.filter(~F.col("readable")).select("file_id").distinct())
-    return K.read_by_file(ctx.spark, ctx.path("gold", "gold_revenue"), GOLD_REVENUE_SCHEMA).count()
+    return read, K.read_by_file(ctx.spark, ctx.path("gold", "gold_revenue"), GOLD_REVENUE_SCHEMA).count()
 
 
-def job_budget(ctx: Context) -> int:
+def job_budget(ctx: Context) -> tuple[int, int]:
     landed = ctx.table(LANDED_FILES)
     L.check_budget_archives(landed)
-    K.publish_replace(L.budget_rows(landed), ctx.path("bronze", "gold_budget"), ctx.run_id)
+    read = K.publish_replace(L.budget_rows(landed), ctx.path("bronze", "gold_budget"), ctx.run_id)
     bronze = K.read_current(ctx.spark, ctx.path("bronze", "gold_budget"))
     gold = L.gold_budget(bronze)
     K.publish_replace(gold, ctx.path("silver", "gold_budget"), ctx.run_id)
-    return K.publish_replace(K.read_current(ctx.spark, ctx.path("silver", "gold_budget")),
-                             ctx.path("gold", "gold_budget"), ctx.run_id, min_rows=1)
+    return read, K.publish_replace(K.read_current(ctx.spark, ctx.path("silver", "gold_budget")),
+                                   ctx.path("gold", "gold_budget"), ctx.run_id, min_rows=1)
 
 
-def job_gdp(ctx: Context) -> int:
+def job_gdp(ctx: Context) -> tuple[int, int]:
     landed = ctx.table(LANDED_FILES)
-    K.publish_replace(L.gdp_rows(landed), ctx.path("bronze", "gold_gdp"), ctx.run_id)
+    read = K.publish_replace(L.gdp_rows(landed), ctx.path("bronze", "gold_gdp"), ctx.run_id)
     bronze = K.read_current(ctx.spark, ctx.path("bronze", "gold_gdp"))
     cols = L.gdp_header_columns(bronze).select("file_id", "member", "slugs")
     _, data = A.header_and_rows(bronze)
@@ -152,29 +155,31 @@ def job_gdp(ctx: Context) -> int:
         convert_matching_keys(text, GDP_MEASURE_WORDS, (GDP_MEASURE_EXCLUDE,),
                               parse_decimal_comma).alias("medidas"))
     K.publish_replace(silver, ctx.path("silver", "gold_gdp"), ctx.run_id)
-    return K.publish_replace(L.gdp_from_rows(bronze), ctx.path("gold", "gold_gdp"), ctx.run_id)
+    return read, K.publish_replace(L.gdp_from_rows(bronze), ctx.path("gold", "gold_gdp"), ctx.run_id)
 
 
-def job_pensions(ctx: Context) -> int:
-    gold = L.gold_pensions(L.pension_rows(ctx.table(LANDED_FILES)))
-    return K.publish_replace(gold, ctx.path("gold", "gold_pensions"), ctx.run_id)
+def job_pensions(ctx: Context) -> tuple[int, int]:
+    rows = L.pension_rows(ctx.table(LANDED_FILES))
+    read = K.publish_replace(rows, ctx.path("bronze", "gold_pensions"), ctx.run_id)
+    gold = L.gold_pensions(K.read_current(ctx.spark, ctx.path("bronze", "gold_pensions")))
+    return read, K.publish_replace(gold, ctx.path("gold", "gold_pensions"), ctx.run_id)
 
 
 # ---------------------------------------------------------------------------
 # API series
 
 def _series_job(dataset: str, series_code: str, gold_fn: Callable[[DataFrame], DataFrame]):
-    def job(ctx: Context) -> int:
+    def job(ctx: Context) -> tuple[int, int]:
         payloads = ctx.table(API_PAYLOADS)
         bronze = S.latest_series_elements(payloads, series_code).select(
             "request", "payload_id", "pos", "data", "valor")
-        K.publish_replace(bronze, ctx.path("bronze", dataset), ctx.run_id)
+        read = K.publish_replace(bronze, ctx.path("bronze", dataset), ctx.run_id)
         silver = K.read_current(ctx.spark, ctx.path("bronze", dataset)).select(
             "request", "payload_id", "pos",
             F.try_to_date("data", "dd/MM/yyyy").alias("data_ref"),
             F.col("valor").try_cast("double").alias("valor"))
         K.publish_replace(silver, ctx.path("silver", dataset), ctx.run_id)
-        return K.publish_replace(gold_fn(payloads), ctx.path("gold", dataset), ctx.run_id)
+        return read, K.publish_replace(gold_fn(payloads), ctx.path("gold", dataset), ctx.run_id)
     return job
 
 
@@ -184,45 +189,45 @@ job_policy_rate = _series_job("gold_policy_rate", S.POLICY_RATE_SERIES,
 job_debt = _series_job("gold_debt", S.DEBT_SERIES, S.gold_debt)
 
 
-def job_unemployment(ctx: Context) -> int:
+def job_unemployment(ctx: Context) -> tuple[int, int]:
     payloads = ctx.table(API_PAYLOADS)
-    K.publish_replace(SD.unemployment_records(payloads), ctx.path("silver", "gold_unemployment"),
-                      ctx.run_id)
-    return K.publish_replace(SD.gold_unemployment(payloads), ctx.path("gold", "gold_unemployment"),
-                             ctx.run_id, min_rows=1)
+    read = K.publish_replace(SD.unemployment_records(payloads), ctx.path("silver", "gold_unemployment"),
+                             ctx.run_id)
+    return read, K.publish_replace(SD.gold_unemployment(payloads), ctx.path("gold", "gold_unemployment"),
+                                   ctx.run_id, min_rows=1)
 
 
-def job_labour_force(ctx: Context) -> int:
+def job_labour_force(ctx: Context) -> tuple[int, int]:
     payloads = ctx.table(API_PAYLOADS)
     fetch = api.latest_per(api.usable(payloads, "sidra", SD.LABOUR_FORCE_SERIES), "series_code")
     bronze = api.sidra_records(api.sidra_documents(fetch)).select("payload_id", "pos", "record")
-    K.publish_replace(bronze, ctx.path("bronze", "gold_labour_force"), ctx.run_id)
+    read = K.publish_replace(bronze, ctx.path("bronze", "gold_labour_force"), ctx.run_id)
     gold = SD.gold_labour_force(payloads)
     K.publish_replace(gold, ctx.path("silver", "gold_labour_force"), ctx.run_id)
-    return K.publish_replace(gold, ctx.path("gold", "gold_labour_force"), ctx.run_id,
-                             sort_by=["trimestre"])
+    return read, K.publish_replace(gold, ctx.path("gold", "gold_labour_force"), ctx.run_id,
+                                   sort_by=["trimestre"])
 
 
-def job_population(ctx: Context) -> int:
+def job_population(ctx: Context) -> tuple[int, int]:
     payloads = ctx.table(API_PAYLOADS)
     fetch = api.latest_per(api.usable(payloads, "wb", SD.POPULATION_SERIES), "series_code")
-    K.publish_replace(api.wb_records(fetch).select("payload_id", "date", "value"),
-                      ctx.path("bronze", "gold_population"), ctx.run_id)
-    return K.publish_replace(SD.gold_population(payloads), ctx.path("gold", "gold_population"),
-                             ctx.run_id, sort_by=["ano"])
+    read = K.publish_replace(api.wb_records(fetch).select("payload_id", "date", "value"),
+                             ctx.path("bronze", "gold_population"), ctx.run_id)
+    return read, K.publish_replace(SD.gold_population(payloads), ctx.path("gold", "gold_population"),
+                                   ctx.run_id, sort_by=["ano"])
 
 
-def job_hdi(ctx: Context) -> int:
+def job_hdi(ctx: Context) -> tuple[int, int]:
     pages, states = ctx.table(HTML_PAGES), ctx.table(STATE_CODES)
     HD.check_hdi_table(pages)
-    K.publish_replace(HD.html_table_cells(pages), ctx.path("bronze", "gold_hdi"), ctx.run_id)
+    read = K.publish_replace(HD.html_table_cells(pages), ctx.path("bronze", "gold_hdi"), ctx.run_id)
     K.publish_replace(HD.hdi_long(pages, states), ctx.path("silver", "gold_hdi"), ctx.run_id)
     long = K.read_current(ctx.spark, ctx.path("silver", "gold_hdi"))
     ctx.report("gold_hdi", HD.unmatched_state_labels(pages, states))
-    return K.publish_replace(HD.gold_hdi(long), ctx.path("gold", "gold_hdi"), ctx.run_id)
+    return read, K.publish_replace(HD.gold_hdi(long), ctx.path("gold", "gold_hdi"), ctx.run_id)
 
 
-JOBS: dict[str, Callable[[Context], int]] = {
+JOBS: dict[str, Callable[[Context], tuple[int, int]]] = {
     "gold_benefits": job_benefits, "gold_revenue": job_revenue, "gold_budget": job_budget,
     "gold_gdp": job_gdp, "gold_inflation": job_inflation, "gold_policy_rate": job_policy_rate,
     "gold_debt": job_debt, "gold_unemployment": job_unemployment,
@@ -231,23 +236,30 @@ JOBS: dict[str, Callable[[Context], int]] = {
 }
 
 REPORT_SCHEMA = "dataset string, rows_written long, status string"
+DETAIL_SCHEMA = "dataset string, rows_read long, rows_written long, status string, error string"
 
 
 def refresh_all(spark: SparkSession, base_dir: str, lake: K.Lake) -> DataFrame:
     """Rebuild every gold dataset in this session; one report row each.
 
     A dataset that fails by its own rules is reported as ``failed`` and its
-    previous gold version stays current; the others still run.
+    previous gold version stays current; the others still run.  The full
+    report (rows read and written, error text) is kept under
+    ``_reports/refresh``.
     """
     run_id = K.new_run_id()
     ctx = Context(spark, base_dir, lake, run_id)
     rows = []
     for name, job in JOBS.items():
         try:
-            rows.append((name, int(job(ctx)), "ok"))
-        except (DatasetFailed, K.ValidationError):
-            rows.append((name, None, "failed"))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+            read, written = job(ctx)
+            rows.append((name, int(read), int(written), "ok", None))
+        except (DatasetFailed, K.ValidationError) as e:
+            rows.append((name, None, None, "failed", str(e)[:500]))
+    detail = spark.createDataFrame(rows, DETAIL_SCHEMA)
+    K.publish_replace(detail, lake.table("_reports", "refresh"), run_id)
+    return K.read_current(spark, lake.table("_reports", "refresh")).select(
+        "dataset", "rows_written", "status")
 
 
 def read_gold(spark: SparkSession, lake: K.Lake, dataset: str) -> DataFrame:
