@@ -483,11 +483,14 @@ def late_landings(files: DataFrame, lines: DataFrame, max_days: int = 60) -> Dat
     """Files that landed more than ``max_days`` after the first day of the
     month following the month they cover."""
     mes = month_in_path(F.col("path"))
-    due = F.add_months(mes, 1).cast("timestamp")
+    # Seconds since the epoch of midnight UTC on the first day of the next
+    # month, computed from day numbers so the session time zone plays no part.
+    due = F.unix_date(F.add_months(mes, 1)).cast("long") * 86400
+    secs = F.unix_seconds(F.col("landed_at")) - F.col("due")
     late = (files.select("file_id", mes.alias("mes"), "landed_at", due.alias("due"))
-                 .filter(F.col("landed_at") > F.col("due") + F.expr(f"interval {max_days} days")))
-    secs = F.unix_seconds(F.col("landed_at")) - F.unix_seconds(F.col("due"))
-    late = late.withColumn("atraso_dias", F.floor(secs / 86400).cast("int"))
+                 .withColumn("_secs", secs)
+                 .filter(F.col("_secs") > max_days * 86400)
+                 .withColumn("atraso_dias", F.floor(F.col("_secs") / 86400).cast("int")))
     counts = _distinct_lines_per_file(lines)
     return (late.join(counts, "file_id", "left")
                 .select("file_id", "mes", "landed_at", "atraso_dias",

@@ -32,7 +32,7 @@ def is_csv_name(name: str) -> bool:
     return name.lower().endswith(".csv")
 
 
-def _open_zip(content: bytes) -> zipfile.ZipFile | None:
+def open_zip(content: bytes) -> zipfile.ZipFile | None:
     """The archive when it can be fully read (every member's data and CRC),
     else None."""
     try:
@@ -48,7 +48,7 @@ def _listing(batches):
     for pdf in batches:
         out = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
+            zf = open_zip(content) if content is not None else None
             if zf is None:
                 out.append((fid, False, None, None, None, None))
                 continue
@@ -87,7 +87,7 @@ def _reader(members: str, encoding: str):
                 if not path.lower().endswith(".zip"):
                     rows = _csv_rows(fid, path.rsplit("/", 1)[-1], io.BytesIO(content), encoding)
                 else:
-                    zf = _open_zip(content)
+                    zf = open_zip(content)
                     if zf is None:
                         continue
                     names = [i.filename for i in zf.infolist() if is_csv_name(i.filename)]

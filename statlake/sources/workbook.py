@@ -18,7 +18,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from statlake.sources.archives import BATCH_ROWS, ROWS_SCHEMA, _open_zip
+from statlake.sources.archives import BATCH_ROWS, ROWS_SCHEMA, open_zip
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -111,13 +111,13 @@ def _workbook_rows(batches):
     buf = []
     for pdf in batches:
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
+            zf = open_zip(content) if content is not None else None
             if zf is None:
                 continue
             member = pick_workbook([i.filename for i in zf.infolist()])
             if member is None:
                 continue
-            book = _open_zip(zf.read(member))
+            book = open_zip(zf.read(member))
             if book is None:
                 continue
             names = book.namelist()

@@ -1,6 +1,6 @@
 """Pure-Python versions of the archive datasets, written from the dataset
 rules one row at a time, to check the Spark jobs against."""
-import io, zipfile, csv, unicodedata, re, json, datetime as dt
+import io, zipfile, csv, unicodedata, re, datetime as dt
 from decimal import Decimal
 import duckdb
 
