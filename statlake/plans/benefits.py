@@ -125,8 +125,9 @@ def line_copies(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)`` (see :func:`line_copies`)."""
-    return line_copies(lines).drop("copies")
+    """One row per ``(file_id, line_no)``: a hash distinct over the three
+    columns, shuffled on the line key (see :func:`line_copies`)."""
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def parsed_lines(files: DataFrame, lines: DataFrame, accepted_only: bool = True,
