@@ -145,7 +145,7 @@ def dataset_freshness(spark, base_dir: str) -> DataFrame:
         return lf.filter(F.col("dataset") == ds).agg(F.max("modified_at").alias("t"))
 
     arrivals = {
-        "gold_benefits": pf.agg(F.max("landed_at").alias("t")),
+        "gold_benefits": pf.agg(F.max(F.greatest("landed_at", "modified_at")).alias("t")),
         "gold_revenue": landed(L.REVENUE), "gold_budget": landed(L.BUDGET),
         "gold_gdp": landed(L.GDP), "gold_pensions": landed(L.PENSIONS),
         "gold_inflation": api("sgs", S.INFLATION_SERIES),
