@@ -286,6 +286,32 @@ def register_sql_views(spark: SparkSession, lake: K.Lake) -> list[str]:
     return names
 
 
+def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "default") -> list[str]:
+    """Register every available gold table as an external catalog table.
+
+    File-partitioned tables get their partitions recovered, so partitions
+    written by later loads become visible; call again after each load (the
+    replaced tables then point at their newest version).
+    """
+    names = []
+    for dataset, name in SQL_NAMES:
+        path = lake.table("gold", dataset)
+        location = path if dataset in BY_FILE else K.current_version(spark, path)
+        if location is None or not K.exists(spark, location):
+            continue
+        full = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if dataset in BY_FILE:
+            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BY_FILE[dataset].fields)
+            spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY (file_id) "
+                      f"LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        else:
+            spark.catalog.createTable(full, path=location, source="parquet")
+        names.append(full)
+    return names
+
+
 def lake_in_checkpoint_dir(spark: SparkSession, label: str) -> K.Lake:
     """A fresh lake folder under the session's shared checkpoint folder."""
     from statlake.session import checkpoint_dir

@@ -69,3 +69,7 @@ def test_refresh_writes_every_dataset_and_views_count_them(spark, data_root):
     assert len(views) == 12
     for dataset, view in R.SQL_NAMES:
         assert spark.sql(f"SELECT count(*) AS n FROM {view}").first().n == report[dataset].rows_written
+    tables = R.register_catalog_tables(spark, lake)
+    assert len(tables) == 12
+    for (dataset, _), table in zip(R.SQL_NAMES, tables):
+        assert spark.sql(f"SELECT count(*) AS n FROM {table}").first().n == report[dataset].rows_written
