@@ -9,6 +9,7 @@ from statlake.operators import schema as S
 
 
 def test_rename_convert_and_project(spark):
+    # Made-up header names and values for the test.
     df = spark.createDataFrame([("2021", "1,5", "x", "2,5")],
                                ["EXERCÍCIO", "valor (R$ 1.000)", "atividade valor", "impostos"])
     r = S.rename_columns(df, {"EXERCÍCIO": "exercicio", "absent": "nope"})
