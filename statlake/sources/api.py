@@ -24,8 +24,8 @@ def is_json_array(body: Column) -> Column:
     """True when the body is a complete JSON array: it parses as an array
     (truncated JSON fails) and, trimmed, starts with '[' and ends with ']'
     (Spark's parser would otherwise ignore text after the array)."""
-    t = F.regexp_replace(body, r"^\s+|\s+$", "")
-    return F.json_array_length(body).isNotNull() & t.startswith("[") & t.endswith("]")
+    return (F.json_array_length(body).isNotNull() & body.rlike(r"^\s*\[")
+            & body.rlike(r"\]\s*$"))
 
 
 def usable(payloads: DataFrame, source: str, series_code: str | None = None,
