@@ -66,3 +66,15 @@ def test_latest_release(spark, data_root):
     assert r.release.startswith("20") and r.file_name.endswith(".zip")
     assert "2010_" in r.file_name and "xlsx" in r.file_name
     assert r.file_url.endswith(r.file_name)
+
+
+def test_nested_tables_and_unclosed_cells(spark):
+    # Made-up page for the test: a table nested in a cell, rows and cells
+    # left unclosed, and a span wider than the row.
+    page = """<table><tr><td>a<table><tr><td>inner</td></tr></table></td><td colspan=3>b
+    <tr><td>c<td>d</table>"""
+    cells = {(r.table_idx, r.row_idx, r.col_idx): r.text
+             for r in H.table_cells(_pages(spark, page)).collect()}
+    assert cells[(1, 0, 0)] == "inner"
+    assert cells[(0, 0, 1)].strip() == "b" and cells[(0, 0, 3)].strip() == "b"
+    assert cells[(0, 1, 0)] == "c" and cells[(0, 1, 1)] == "d"
