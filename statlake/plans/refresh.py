@@ -242,8 +242,9 @@ DETAIL_SCHEMA = "dataset string, rows_read long, rows_written long, status strin
 def refresh_all(spark: SparkSession, base_dir: str, lake: K.Lake) -> DataFrame:
     """Rebuild every gold dataset in this session; one report row each.
 
-    A dataset that fails by its own rules is reported as ``failed`` and its
-    previous gold version stays current; the others still run.  The full
+    A dataset that fails, by its own rules or any other error, is reported
+    as ``failed`` and its previous gold version stays current; the others
+    still run.  The full
     report (rows read and written, error text) is kept under
     ``_reports/refresh``.
     """
@@ -256,6 +257,8 @@ def refresh_all(spark: SparkSession, base_dir: str, lake: K.Lake) -> DataFrame:
             rows.append((name, int(read), int(written), "ok", None))
         except (DatasetFailed, K.ValidationError) as e:
             rows.append((name, None, None, "failed", str(e)[:500]))
+        except Exception as e:  # any other error also fails only this dataset
+            rows.append((name, None, None, "failed", f"{type(e).__name__}: {str(e)[:480]}"))
     detail = spark.createDataFrame(rows, DETAIL_SCHEMA)
     K.publish_replace(detail, lake.table("_reports", "refresh"), run_id)
     return K.read_current(spark, lake.table("_reports", "refresh")).select(

@@ -73,3 +73,21 @@ def test_refresh_writes_every_dataset_and_views_count_them(spark, data_root):
     assert len(tables) == 12
     for (dataset, _), table in zip(R.SQL_NAMES, tables):
         assert spark.sql(f"SELECT count(*) AS n FROM {table}").first().n == report[dataset].rows_written
+
+
+def test_refresh_isolates_a_failing_dataset(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    lake = R.lake_in_checkpoint_dir(spark, "test-isolation")
+    jobs = dict(R.JOBS)
+
+    def broken(ctx):
+        raise ValueError("made up for the test")
+
+    try:
+        R.JOBS.clear()
+        R.JOBS.update({"gold_debt": jobs["gold_debt"], "gold_inflation": broken})
+        report = {r.dataset: r.status for r in R.refresh_all(spark, base, lake).collect()}
+    finally:
+        R.JOBS.clear()
+        R.JOBS.update(jobs)
+    assert report == {"gold_debt": "ok", "gold_inflation": "failed"}
