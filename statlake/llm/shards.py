@@ -22,8 +22,7 @@ def text_bytes(docs: DataFrame, column: str = "text") -> int:
 
 def shard_count(docs: DataFrame, text_bytes_each: int = 24 << 20) -> int:
     """Shards for records gathered from ``docs``, each from about so many bytes of text."""
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, -(-text_bytes(docs) // text_bytes_each))
+    return text_bytes(docs) // text_bytes_each + 1
 
 
 def pack(shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
