@@ -11,9 +11,10 @@ word left out are hashed, and equal hashes meet in an aggregation that keeps
 the earliest line; the edit distance is then verified on the words.  No pairs
 are listed, however many lines share a variant.
 
-Most lines have no near line, so their variants are never made: an edit leaves
-one half of a line untouched, and only lines that share a half with another
-line go on.
+Most lines have no near line, so most variants are never made.  An edit lies in
+one half of a line and leaves the rest untouched: only lines that share such a
+rest with another line go on.  The same is then asked of eighths, and only
+words in the eighths that are left get variants.
 
 Lines under ``least_chars`` characters say too little and are left alone.
 Lines under ``least_words`` words go only if they are equal.  Null texts stay
@@ -30,6 +31,7 @@ from statlake.session import checkpoint_dir
 
 LEAST_CHARS = 15
 LEAST_WORDS = 8
+PARTS = 8
 BROADCAST_BYTES = 32 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 NO_ID = (1 << 63) - 1
@@ -50,18 +52,37 @@ def line_words(line: str = "line") -> Column:
     return F.filter(F.split(line, SPACES), lambda word: word != "")
 
 
-def half_keys(words: Column, count: Column) -> Column:
-    """Hashes of the halves that a line shares with any line one edit away.
+def without(start: Column, end: Column) -> Column:
+    """The words but for those from ``start`` (from 0) up to ``end``, as text."""
+    kept = F.concat(F.slice("words", F.lit(1), start), F.slice("words", end + 1, F.size("words")))
+    return F.array_join(kept, " ")
 
-    A line of n words is compared with lines of n words, and with those of
-    n - 1 words as the longer one.
+
+def part_keys(parts: int) -> Column:
+    """(key, longer, start, end) for each part of the line: a hash of the line without it.
+
+    Lines one edit apart share a key of the part that holds the edit.  A line
+    of n words is compared with lines of n words, and as the ``longer`` one,
+    whose part has a word more, with lines of n - 1 words.
     """
-    keys = []
-    for length in (count, count - 1):
-        half = F.floor(length / 2).cast("int")
-        keys += [F.xxhash64(F.lit(1), length, F.array_join(F.slice(words, F.lit(1), half), " ")),
-                 F.xxhash64(F.lit(2), length, F.array_join(F.slice(words, half - length, length - half), " "))]
-    return F.array(*keys)
+    def keys(longer: int) -> Column:
+        length = F.size("words") - longer
+
+        def part(j: Column) -> Column:
+            start, end = F.floor(j * length / parts).cast("int"), F.floor((j + 1) * length / parts).cast("int") + longer
+            return F.struct(F.xxhash64(length, j, without(start, end)).alias("key"),
+                            F.lit(bool(longer)).alias("longer"), start.alias("start"), end.alias("end"))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
+
+    return F.concat(keys(0), keys(1))
+
+
+def sharing(keyed: DataFrame) -> DataFrame:
+    """Rows of (hash, key, ...) whose key another line has too."""
+    shared = (keyed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+              .where("least < most").select("key"))
+    return keyed.join(shared, "key")
 
 
 def one_edit_apart(a: str, b: str) -> Column:
@@ -76,29 +97,25 @@ def one_edit_apart(a: str, b: str) -> Column:
 
 def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """(hash, until): lines with an earlier line one edit away, and the place of the earliest."""
-    halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
-              .where("least < most").select("half"))
-    candidates = halves.join(shared, "half").select("hash").distinct().checkpoint()
+    halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("key"))
+    candidates = sharing(halves).select("hash").distinct().checkpoint()
     known = (lines.join(measured(candidates, 40), "hash").groupBy("hash")
              .agg(F.min("at").alias("first"), F.min("line").alias("line"))
              .select("hash", "first", line_words().alias("words")).checkpoint())
-
-    def without(i: Column) -> Column:
-        left = F.concat(F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words")))
-        return F.xxhash64(F.array_join(left, " "))
-
-    # A variant meets variants that lack the word at the same place, which are
-    # one replacement away, and the whole lines equal to it, one word shorter.
-    variants = known.select("hash", "first", F.explode(F.concat(
-        F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(F.array_join("words", " ")).alias("variant"))),
-        F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.struct(i.alias("place"), without(i).alias("variant"))),
-    )).alias("v")).select("hash", "first", "v.*")
-    sides = variants.select("hash", "first", F.explode(F.when(F.col("place") == 0, F.array(
-        F.struct(F.col("variant").alias("key"), F.lit("whole").alias("side")))).otherwise(F.array(
-            F.struct(F.col("variant").alias("key"), F.lit("lacking").alias("side")),
-            F.struct(F.xxhash64("variant", "place").alias("key"), F.lit("replaced").alias("side"))))).alias("s")
-    ).select("hash", "first", "s.*")
+    parts = sharing(known.select("hash", F.explode(part_keys(PARTS)).alias("part")).select("hash", "part.*"))
+
+    # A line without one word meets lines that lack a word at the same place,
+    # which are one replacement away, and whole lines that are a word shorter.
+    def variant(i: Column) -> Column:
+        text = without(i, i + 1)
+        return F.when(F.col("longer"), F.struct(F.xxhash64(text).alias("key"), F.lit("lacking").alias("side"))).otherwise(
+            F.struct(F.xxhash64(text, i).alias("key"), F.lit("replaced").alias("side")))
+
+    whole = F.struct(F.xxhash64(F.array_join("words", " ")).alias("key"), F.lit("whole").alias("side"))
+    places = F.when(F.col("end") > F.col("start"), F.sequence("start", F.col("end") - 1)).otherwise(F.array().cast("array<int>"))
+    sides = (parts.drop("key").join(known, "hash")
+             .select("hash", "first", F.explode(F.concat(F.array(whole), F.transform(places, variant))).alias("s"))
+             .select("hash", "first", "s.*").distinct().checkpoint())
     line = F.struct("first", "hash")
     meeting = sides.groupBy("key").agg(*[F.min(F.when(F.col("side") == side, line)).alias(side)
                                          for side in ("whole", "lacking", "replaced")])
@@ -123,7 +140,7 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least
     lines = text_lines(keyed).where(F.length("line") >= least_chars)
     count = F.size("words")
     distinct = (lines.withColumn("words", line_words())
-                .withColumn("halves", F.when(count >= least_words, half_keys(F.col("words"), count)))
+                .withColumn("halves", F.when(count >= least_words, F.transform(part_keys(2), lambda part: part["key"])))
                 .groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("copies"),
                                      F.min("halves").alias("halves")).checkpoint())
     limits = (distinct.where("copies > 1").select("hash", F.col("first").alias("until"))
