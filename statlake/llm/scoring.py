@@ -15,8 +15,8 @@ context hashes, with a quantised log probability for each.  The denominator
 depends on the word before alone, so the shard of that word can add it.  Texts
 thus travel to the model once, as hashes, and only their sums come back.
 
-A word so common that it would fill a shard by itself has its pairs dealt to
-several; there are at most as many such words as shards.
+A word so common that it would fill a quarter of a shard has its pairs dealt
+to several; there are at most four such words per shard.
 
 Null texts are empty and consist of an end.  Repeated rows are scored alike,
 and learned from as often as they occur.
@@ -38,8 +38,8 @@ from statlake.llm.shards import PACKED, pack, shard_count, unpack
 from statlake.llm.words import text_slices, word_hashes
 
 STRENGTH = 200.0
-SHARD_TEXT_BYTES = 16 << 20
-COMMON = SHARD_TEXT_BYTES // 6
+SHARD_TEXT_BYTES = 10 << 20
+COMMON = SHARD_TEXT_BYTES // 24  # a quarter of a shard's words
 END, BEGIN = np.uint64(1), np.uint64(2)
 LEVELS = (1 << 16) - 1
 
