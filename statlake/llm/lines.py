@@ -33,7 +33,7 @@ LEAST_CHARS = 15
 LEAST_WORDS = 8
 PARTS = 8
 BROADCAST_BYTES = 32 << 20
-SPACES = r"[\x20\x09-\x0D]+"
+SPACE = " \t\n\v\f\r"
 NO_ID = (1 << 63) - 1
 
 
@@ -49,7 +49,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_words(line: str = "line") -> Column:
-    return F.filter(F.split(line, SPACES), lambda word: word != "")
+    return F.split(F.btrim(line, F.lit(SPACE)), f"[{SPACE}]+")
 
 
 def without(start: Column, end: Column) -> Column:
