@@ -65,14 +65,14 @@ def header_snake(c: Column) -> Column:
 
 def header_slug(c: Column) -> Column:
     """Slug spelling: line breaks to spaces, '(...)' removed, accents removed,
-    lower-cased, runs outside a-z0-9 to '_', outer '_' trimmed.  A null or
-    empty name becomes ``coluna_desconhecida``."""
+    lower-cased, runs outside a-z0-9 to '_', outer '_' trimmed.  A null name,
+    and one of which nothing is left, becomes ``coluna_desconhecida``."""
     s = F.regexp_replace(c, r"[\r\n]", " ")
     s = F.regexp_replace(s, r"\([^)]*\)", "")
     s = F.lower(strip_accents(s))
     s = F.regexp_replace(s, r"[^a-z0-9]+", "_")
     s = F.regexp_replace(s, r"^_+|_+$", "")
-    return F.when(c.isNull() | (c == ""), F.lit(UNKNOWN_COLUMN)).otherwise(s)
+    return F.when(c.isNull() | (s == ""), F.lit(UNKNOWN_COLUMN)).otherwise(s)
 
 
 def clean_label(c: Column) -> Column:

@@ -109,8 +109,14 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
 
 
 def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None,
-                    chunk_rows: int = 1_000_000, partition_col: str = "file_id") -> int:
-    """Replace the partitions of the batches present in ``df`` only.
+                    chunk_rows: int = 1_000_000, partition_col: str = "file_id",
+                    files: DataFrame | None = None) -> int:
+    """Replace the partitions of the batches present in ``df``, and of those
+    in ``files``, only.
+
+    Every batch of ``files`` gets a placeholder, a row with nothing but the
+    batch, so that its earlier rows go even if ``df`` has none for it;
+    :func:`read_by_file` leaves placeholders out.
 
     Rows are hash-partitioned on the batch column plus, with ``chunk_col``,
     the chunk ``chunk_col div chunk_rows``: a very large file is written by
@@ -122,7 +128,10 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
     if chunk_col is not None:
         keys.append(F.floor(F.col(chunk_col) / F.lit(chunk_rows)))
     written = Observation(f"written_{new_run_id()}")
-    df = df.repartition(*keys).observe(written, F.count(F.lit(1)).alias("rows"))
+    df = df.withColumn("_held", F.lit(True))
+    if files is not None:
+        df = df.unionByName(files.select(partition_col).distinct(), allowMissingColumns=True)
+    df = df.repartition(*keys).observe(written, F.count("_held").alias("rows")).drop("_held")
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
@@ -132,7 +141,8 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
 
 def read_by_file(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """Read a file-partitioned table with its declared schema (all partitions)."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    held = F.coalesce(*[F.col(name).cast("string") for name in schema.fieldNames() if name != "file_id"])
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(held.isNotNull())
 
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:

@@ -55,6 +55,11 @@ def programme_for_month(month: Column) -> Column:
     return expr
 
 
+def paying_programme(month: Column) -> Column:
+    """As :func:`programme_for_month`, with the first programme for earlier months too."""
+    return F.coalesce(programme_for_month(month), F.when(month.isNotNull(), F.lit(PROGRAMME_PERIODS[0][0])))
+
+
 # ---------------------------------------------------------------------------
 # Files
 
@@ -193,7 +198,7 @@ def benefits_state_month(silver: DataFrame) -> DataFrame:
 def distinct_beneficiaries_month(silver: DataFrame) -> DataFrame:
     """Exact distinct ids per programme and month beside the line count."""
     s = (silver.filter(F.col("referencia_data").isNotNull())
-               .withColumn("programa", programme_for_month(F.col("referencia_data"))))
+               .withColumn("programa", paying_programme(F.col("referencia_data"))))
     return s.groupBy("programa", "referencia_data").agg(
         F.count_distinct("nis").alias("beneficiarios"),
         F.count("nis").alias("linhas_com_nis"),
@@ -329,7 +334,7 @@ def payment_anomaly_flags(silver: DataFrame, min_months: int = 12,
 def approx_distinct_beneficiaries(silver: DataFrame, lg_k: int = 14) -> DataFrame:
     """Sketch-based distinct ids per programme and month (HLL sketches,
     exact for small groups, about 1% error for large ones)."""
-    s = _paid(silver).withColumn("programa", programme_for_month(F.col("referencia_data")))
+    s = _paid(silver).withColumn("programa", paying_programme(F.col("referencia_data")))
     return s.groupBy("programa", "referencia_data").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("nis", lg_k)).alias("beneficiarios_aprox"))
 

@@ -127,7 +127,7 @@ SELECT uf, referencia_data, {_MONEY.format(x='valor')} AS valor_pago,
 FROM silver GROUP BY uf, referencia_data"""
 
 DISTINCT_BENEFICIARIES_MONTH_SQL = f"""WITH {FILES_CTE}
-SELECT {_PROGRAMME.format(x='referencia_data')} AS programa, referencia_data,
+SELECT coalesce({_PROGRAMME.format(x='referencia_data')}, 'bolsa_antigo') AS programa, referencia_data,
        count(DISTINCT nis) AS beneficiarios, count(nis) AS linhas_com_nis,
        {_MONEY.format(x='valor')} AS valor_pago
 FROM silver WHERE referencia_data IS NOT NULL

@@ -257,7 +257,7 @@ def gdp_sector_shares(gold: DataFrame) -> DataFrame:
 # Pensions
 
 def pension_rows(landed: DataFrame) -> DataFrame:
-    return A.csv_rows(_dataset(landed, PENSIONS), "first", "utf-8")
+    return A.csv_rows(_dataset(landed, PENSIONS), "first", "utf-8", plain_files=True)
 
 
 def gold_pensions(rows: DataFrame) -> DataFrame:
@@ -330,12 +330,12 @@ def payload_validation(landed: DataFrame, payloads: DataFrame) -> DataFrame:
     listing = A.archive_listing(landed).groupBy("file_id").agg(
         F.bool_and("readable").alias("readable"),
         F.count_if(F.col("is_csv")).alias("n_csv"))
-    head = F.substring(F.col("content"), 1, 1024).cast("string")
-    files = landed.select("file_id", "path", F.length("content").alias("n"), head.alias("head"))
+    markup = F.col("content").cast("string").rlike(r"^\s*<")
+    files = landed.select("file_id", "path", F.length("content").alias("n"), markup.alias("markup"))
     j = files.join(listing, "file_id", "left")
     zip_name = A.is_zip_name(F.col("path"))
     file_reason = (F.when(F.col("n") == 0, F.lit("empty"))
-                    .when(F.col("head").rlike(r"^\s*<"), F.lit("html"))
+                    .when(F.col("markup"), F.lit("html"))
                     .when(zip_name & ~F.coalesce(F.col("readable"), F.lit(False)), F.lit("bad_zip"))
                     .when(zip_name & (F.coalesce(F.col("n_csv"), F.lit(0)) == 0), F.lit("no_csv")))
     file_rows = j.select(F.lit("landed_files").alias("source_table"),

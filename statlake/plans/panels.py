@@ -98,16 +98,15 @@ def price_index(inflation: DataFrame) -> DataFrame:
             .withColumn("first_idx", F.min("idx").over(everything))
             .withColumn("unbroken", F.col("n") == F.col("idx") - F.col("first_idx") + 1))
     base = (idx.withColumn("base", F.max("data_ref").over(everything))
-               .withColumn("base_indice", F.max_by(F.when(F.col("unbroken"), F.col("indice")),
-                                                    F.col("idx")).over(everything)))
+               .withColumn("base_indice", F.max_by("indice", "idx").over(everything)))
     return base.select("data_ref", "indice", "unbroken", "base", "base_indice")
 
 
 def benefits_real_terms(state_month: DataFrame, inflation: DataFrame) -> DataFrame:
     """Monthly benefit totals per state at prices of the latest indexed month.
 
-    ``valor_real`` is null when the month has no index or the index chain is
-    broken by a missing month before it (or before the base month).
+    ``valor_real`` is null when the month has no index or an earlier month of
+    the index is missing.
     """
     idx = price_index(inflation)
     nominal = state_month.filter(F.col("referencia_data").isNotNull()).select(
@@ -177,8 +176,8 @@ def dataset_freshness(spark, base_dir: str) -> DataFrame:
         "gold_policy_rate": (S.gold_policy_rate(ap, validate=False), month_start("data_ref")),
         "gold_debt": (S.gold_debt(ap), year_start("ano")),
         "gold_unemployment": (SD.gold_unemployment(ap, validate=False),
-                              F.max_by(F.make_date("ano", F.col("trimestre") * 3 - 2, F.lit(1)),
-                                       F.struct("ano", "trimestre"))),
+                              F.max(F.when(F.col("trimestre").between(1, 4),
+                                           F.make_date("ano", F.col("trimestre") * 3 - 2, F.lit(1))))),
         "gold_labour_force": (SD.gold_labour_force(ap), F.lit(None).cast("date")),
         "gold_population": (SD.gold_population(ap), year_start("ano")),
         "gold_hdi": (HD.gold_hdi(HD.hdi_long(hp, read_table(spark, base_dir, STATE_CODES))),

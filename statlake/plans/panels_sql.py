@@ -29,7 +29,7 @@ ix AS (
            = idx - (SELECT min(idx) FROM g) + 1 AS ok
   FROM g
 ),
-b AS (SELECT data_ref AS base, CASE WHEN ok THEN ind END AS bi FROM ix ORDER BY idx DESC LIMIT 1)
+b AS (SELECT data_ref AS base, ind AS bi FROM ix ORDER BY idx DESC LIMIT 1)
 SELECT sm.uf, sm.referencia_data, sm.v AS valor_nominal,
        CASE WHEN ix.ok THEN sm.v * (SELECT bi FROM b) / ix.ind END AS valor_real,
        (SELECT base FROM b) AS base

@@ -86,16 +86,19 @@ class Context:
 def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tuple[int, int]:
     """Load the given payment files: silver and gold partitions of these files
     are replaced; a per-file report of lines read and gold rows written is
-    kept.  Returns the gold rows written."""
+    kept.  Only the lines of these files are read further, and a file that
+    gives no rows now loses those of its earlier version.  Returns the lines
+    read and the gold rows written."""
+    lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     status = B.benefit_files(files).select("file_id", "path", "status")
     silver_path, gold_path = ctx.path("silver", "gold_benefits"), ctx.path("gold", "gold_benefits")
     accepted = status.filter(F.col("status") == "ok").select("file_id")
     silver = B.silver_benefits(files, lines)
-    K.publish_by_file(silver, silver_path, "line_no")
+    K.publish_by_file(silver, silver_path, "line_no", files=files)
     loaded = K.read_by_file(ctx.spark, silver_path, SILVER_BENEFITS_SCHEMA).join(
         accepted, "file_id", "left_semi")
     gold = B.gold_benefits(loaded)
-    K.publish_by_file(gold, gold_path)
+    K.publish_by_file(gold, gold_path, files=files)
     written = K.read_by_file(ctx.spark, gold_path, GOLD_BENEFITS_SCHEMA).join(accepted, "file_id", "left_semi")
     per_file = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("gold_rows"))
     read = loaded.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
@@ -105,7 +108,7 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tupl
                             F.coalesce("gold_rows", F.lit(0)).alias("gold_rows")))
     ctx.report("gold_benefits", report)
     K.publish_by_file(B.quarantine_bad_lines(files, lines), ctx.path("quarantine", "gold_benefits"),
-                      "line_no")
+                      "line_no", files=files)
     totals = report.agg(F.sum("lines_read").alias("r"), F.sum("gold_rows").alias("w")).first()
     return int(totals.r or 0), int(totals.w or 0)
 
@@ -256,9 +259,9 @@ def refresh_all(spark: SparkSession, base_dir: str, lake: K.Lake) -> DataFrame:
             read, written = job(ctx)
             rows.append((name, int(read), int(written), "ok", None))
         except (DatasetFailed, K.ValidationError) as e:
-            rows.append((name, None, None, "failed", str(e)[:500]))
+            rows.append((name, None, None, "failed", str(e)))
         except Exception as e:  # any other error also fails only this dataset
-            rows.append((name, None, None, "failed", f"{type(e).__name__}: {str(e)[:480]}"))
+            rows.append((name, None, None, "failed", f"{type(e).__name__}: {e}"))
     detail = spark.createDataFrame(rows, DETAIL_SCHEMA)
     K.publish_replace(detail, lake.table("_reports", "refresh"), run_id)
     return K.read_current(spark, lake.table("_reports", "refresh")).select(

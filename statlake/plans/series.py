@@ -59,7 +59,7 @@ def check_policy_rate_blocks(payloads: DataFrame) -> None:
     series = payloads.filter((F.col("source") == "sgs") & (F.col("series_code") == POLICY_RATE_SERIES))
     ok = api.usable(payloads, "sgs", POLICY_RATE_SERIES).select("request").distinct()
     missing = series.select("request").distinct().join(ok, "request", "left_anti")
-    bad = [r["request"] for r in missing.limit(20).collect()]
+    bad = [r["request"] for r in missing.orderBy("request").collect()]
     if bad:
         raise DatasetFailed(f"policy rate blocks without a usable fetch: {bad}")
 

@@ -93,8 +93,8 @@ def sidra_label_resolution(payloads: DataFrame) -> DataFrame:
 
 
 def _latest_docs(payloads: DataFrame, series: str) -> DataFrame:
-    fetches = api.latest_per(api.usable(payloads, "sidra", series), "series_code")
-    return api.sidra_documents(fetches)
+    """The latest fetch of a series whose body is an array of records."""
+    return api.latest_per(api.sidra_documents(api.usable(payloads, "sidra", series)), "series_code")
 
 
 def unemployment_records(payloads: DataFrame) -> DataFrame:
@@ -192,9 +192,9 @@ def unemployment_state_trend(unemp: DataFrame, min_quarters: int = 3) -> DataFra
                      F.col("taxa_desemprego").alias("y"))
     s = d.groupBy("cod_uf").agg(
         F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
-        F.max("t").alias("t_last"))
+        F.max("t").alias("t_last"), (F.min("y") < F.max("y")).alias("varies"))
     j = d.join(s, "cod_uf")
-    m = j.groupBy("cod_uf", "n", "mt", "my", "t_last").agg(
+    m = j.groupBy("cod_uf", "n", "mt", "my", "t_last", "varies").agg(
         F.sum((F.col("t") - F.col("mt")) * (F.col("y") - F.col("my"))).alias("sty"),
         F.sum((F.col("t") - F.col("mt")) ** 2).alias("stt"),
         F.sum((F.col("y") - F.col("my")) ** 2).alias("syy"))
@@ -208,7 +208,7 @@ def unemployment_state_trend(unemp: DataFrame, min_quarters: int = 3) -> DataFra
         "cod_uf", F.col("n").cast("int").alias("n"),
         (F.col("b") * 4).alias("inclinacao_ano"),
         (F.col("a") + F.col("b") * F.col("t_last")).alias("intercepto_ultimo"),
-        F.when(F.col("syy") != 0, 1 - F.col("ssr") / F.col("syy")).alias("r2"))
+        F.when(F.col("varies"), 1 - F.col("ssr") / F.col("syy")).alias("r2"))
 
 
 # ---------------------------------------------------------------------------

@@ -10,9 +10,13 @@ after that (header matching, typing, aggregation) is ordinary Spark.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import lzma
+import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,13 +38,13 @@ def is_csv_name(name: str) -> bool:
 
 def open_zip(content: bytes) -> zipfile.ZipFile | None:
     """The archive when it can be fully read (every member's data and CRC),
-    else None."""
+    else None; damaged and encrypted archives cannot."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         if zf.testzip() is not None:
             return None
         return zf
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, NotImplementedError):
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError):
         return None
 
 
@@ -67,17 +71,36 @@ def archive_listing(landed: DataFrame) -> DataFrame:
     return zips.mapInPandas(_listing, LISTING_SCHEMA)
 
 
-def _csv_rows(fid, member, stream, encoding):
-    text = io.TextIOWrapper(stream, encoding=encoding, newline="")
-    for i, fields in enumerate(csv.reader(text, delimiter=";", quotechar='"')):
-        if not fields:
+def decodes(stream, encoding: str) -> bool:
+    """Whether a stream is text in the encoding, read piece by piece."""
+    decoder = codecs.getincrementaldecoder(encoding)()
+    try:
+        while piece := stream.read(1 << 20):
+            decoder.decode(piece)
+        decoder.decode(b"", final=True)
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+def _csv_rows(fid, member, open_stream, encoding):
+    """Rows from the first one that is not blank, which is the header."""
+    if not decodes(open_stream(), encoding):
+        return
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(open_stream(), encoding=encoding, newline="")
+    line_no = 0
+    for fields in csv.reader(text, delimiter=";", quotechar='"'):
+        if line_no == 0 and fields and fields[0].startswith("\ufeff"):
+            fields = [fields[0][1:], *fields[1:]]
+        if line_no == 0 and not any(fields):
             continue
-        if i == 0 and fields[0].startswith("\ufeff"):
-            fields[0] = fields[0][1:]
-        yield (fid, member, i, fields)
+        if fields:
+            yield (fid, member, line_no, fields)
+        line_no += 1
 
 
-def _reader(members: str, encoding: str):
+def _reader(members: str, encoding: str, plain_files: bool):
     def read(batches):
         buf = []
         for pdf in batches:
@@ -85,7 +108,9 @@ def _reader(members: str, encoding: str):
                 if content is None:
                     continue
                 if not path.lower().endswith(".zip"):
-                    rows = _csv_rows(fid, path.rsplit("/", 1)[-1], io.BytesIO(content), encoding)
+                    if not plain_files:
+                        continue
+                    rows = _csv_rows(fid, path.rsplit("/", 1)[-1], lambda: io.BytesIO(content), encoding)
                 else:
                     zf = open_zip(content)
                     if zf is None:
@@ -93,7 +118,7 @@ def _reader(members: str, encoding: str):
                     names = [i.filename for i in zf.infolist() if is_csv_name(i.filename)]
                     if members == "first":
                         names = names[:1]
-                    rows = (r for n in names for r in _csv_rows(fid, n, zf.open(n), encoding))
+                    rows = (r for n in names for r in _csv_rows(fid, n, lambda: zf.open(n), encoding))
                 for r in rows:
                     buf.append(r)
                     if len(buf) >= BATCH_ROWS:
@@ -104,16 +129,19 @@ def _reader(members: str, encoding: str):
     return read
 
 
-def csv_rows(landed: DataFrame, members: str = "first", encoding: str = "utf-8") -> DataFrame:
-    """Rows of the CSV members of landed archives (and of plain ``.csv``
-    files), split into fields; ``line_no`` 0 is the header.
+def csv_rows(landed: DataFrame, members: str = "first", encoding: str = "utf-8",
+             plain_files: bool = False) -> DataFrame:
+    """Rows of the CSV members of landed archives, split into fields;
+    ``line_no`` 0 is the header, the first line that is not blank.
 
     ``members`` is ``"first"`` (the first ``.csv`` member in archive order)
-    or ``"all"``.  Unreadable archives give no rows.  Undecodable bytes are
-    an error for that file's task rather than silently altered text.
+    or ``"all"``.  With ``plain_files``, files not named ``.zip`` are read as
+    CSV; otherwise they give no rows.  Neither do unreadable archives, nor
+    members with bytes that the encoding does not know: their text would be
+    altered silently.
     """
     src = landed.select("file_id", "path", "content")
-    return src.mapInPandas(_reader(members, encoding), ROWS_SCHEMA)
+    return src.mapInPandas(_reader(members, encoding, plain_files), ROWS_SCHEMA)
 
 
 def header_and_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

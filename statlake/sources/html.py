@@ -20,8 +20,12 @@ from statlake.functions.text import clean_label
 CELLS_SCHEMA = ("page_id long, table_idx int, row_idx int, col_idx int, "
                 "is_header boolean, text string")
 
-# An anchor start tag with a quoted href; group 2 is the value as written.
-ANCHOR_HREF = r"""(?is)<a\b[^>]*?\shref\s*=\s*(["'])(.*?)\1"""
+# An attribute other than href, with its value if it has one.
+_OTHER_ATTRIBUTE = r"""(?!href[\s=/>])[^\s=/>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
+
+# An anchor start tag with a quoted href, reached attribute by attribute;
+# group 2 is the value as written.
+ANCHOR_HREF = rf"""(?is)<a(?:[\s/]+{_OTHER_ATTRIBUTE})*+[\s/]+href\s*=\s*(["'])(.*?)\1"""
 
 
 class _TableParser(HTMLParser):

@@ -70,44 +70,6 @@ def budget(d):
                 out.append((fid, n, ln, ex, f[1], f[2], grouped(f[3]), grouped(f[4])))
     return out
 
-def slug(t):
-    if not t: return "coluna_desconhecida"
-    t = t.replace("\n", " ").replace("\r", " "); t = re.sub(r"\(.*?\)", "", t)
-    t = strip_acc(t).lower().strip(); t = re.sub(r"[^a-z0-9]+", "_", t); return t.strip("_")
-FR = [("ano","ano"),("cod_regiao","codigo_da_grande_regiao"),("regiao","nome_da_grande_regiao"),("uf","sigla_da_unidade_da_federacao"),("cod_municipio_ibge","codigo_do_municipio"),("nome_municipio","nome_do_municipio"),("vab_agro","valor_adicionado_bruto_da_agropecuaria"),("vab_industria","valor_adicionado_bruto_da_industria"),("vab_servicos","valor_adicionado_bruto_dos_servicos"),("vab_publico","valor_adicionado_bruto_da_administracao"),("impostos","impostos_liquidos"),("pib","produto_interno_bruto_a_precos"),("pib_per_capita","produto_interno_bruto_per_capita")]
-def gdp(d):
-    out = []
-    for fid, path, content in landed(d, "pib"):
-        z = readable(content)
-        if not z: continue
-        names = [i.filename for i in z.infolist() if i.filename.lower().endswith(".csv")]
-        rows = [r for r in rows_of(z, names[0], "utf-8") if r]
-        s = []
-        for h in rows[0]:
-            n = slug(h)
-            if n in s:
-                k = 2
-                while f"{n}_{k}" in s: k += 1
-                n = f"{n}_{k}"
-            s.append(n)
-        ix = {}
-        for t, fr in FR:
-            m = [i for i, c in enumerate(s) if fr in c]
-            if not m: ix[t] = None; continue
-            b = m[0]
-            if t == "pib" and "per_capita" in s[b]:
-                b = m[1] if len(m) > 1 else b
-                if "per_capita" in s[b]: ix[t] = None; continue
-            ix[t] = b
-        def g(r, t):
-            i = ix[t]
-            return r[i] if i is not None and i < len(r) and r[i] != "" else None
-        for r in rows[1:]:
-            y = g(r, "ano")
-            if y is None or not re.fullmatch(r"[0-9]+", y): continue
-            out.append((int(y),) + tuple(g(r, t) for t in ["cod_regiao","regiao","uf","cod_municipio_ibge","nome_municipio"]) + tuple(dcomma(g(r, t)) for t in ["vab_agro","vab_industria","vab_servicos","vab_publico","impostos","pib","pib_per_capita"]))
-    return out
-
 def pensions(d):
     out = []
     for fid, path, content in landed(d, "inss"):

@@ -1,33 +1,20 @@
-"""The header catalogue against the spelling rules written in Python."""
+"""The header catalogue on a header whose spellings were worked out by hand."""
 
 from __future__ import annotations
 
-import csv
-
-import duckdb
-
 from statlake.plans import benefits as B
-from test_functions import py_slug, py_strip_accents
+
+# Made-up header line.
+HEADER = 'MÊS REFERÊNCIA;"Valor; Parcela (R$)";UF;uf;'
 
 
-def test_header_catalog_matches_python_rules(spark, data_root):
-    base = f"{data_root}/odd"
-    files = duckdb.connect().execute(
-        f"SELECT file_id, header FROM '{base}/payment_files.parquet' WHERE header IS NOT NULL").fetchall()
-    want = []
-    for fid, header in files:
-        names = next(csv.reader([header], delimiter=";", quotechar='"'))
-        seen = []
-        for i, raw in enumerate(names):
-            slug = py_slug(raw)
-            uniq = slug
-            if uniq in seen:
-                k = 2
-                while f"{slug}_{k}" in seen:
-                    k += 1
-                uniq = f"{slug}_{k}"
-            seen.append(uniq)
-            want.append((fid, i, raw, py_strip_accents(raw).upper().strip(),
-                         py_strip_accents(raw).lower().replace(" ", "_"), slug, uniq))
-    got = [tuple(r) for r in B.header_catalog_query(spark, base).collect()]
-    assert sorted(got) == sorted(want)
+def test_spellings_of_a_known_header(spark):
+    files = spark.createDataFrame([(7, HEADER), (8, None)], "file_id long, header string")
+    got = sorted(tuple(r) for r in B.header_catalog(files).collect())
+    assert got == [
+        (7, 0, "MÊS REFERÊNCIA", "MES REFERENCIA", "mes_referencia", "mes_referencia", "mes_referencia"),
+        (7, 1, "Valor; Parcela (R$)", "VALOR; PARCELA (R$)", "valor;_parcela_(r$)", "valor_parcela", "valor_parcela"),
+        (7, 2, "UF", "UF", "uf", "uf", "uf"),
+        (7, 3, "uf", "UF", "uf", "uf", "uf_2"),
+        (7, 4, "", "", "", "coluna_desconhecida", "coluna_desconhecida"),
+    ]

@@ -15,7 +15,6 @@ from statlake.plans.series import DatasetFailed
 
 CASES = [("gold_revenue", L.gold_revenue_query, BL.revenue),
          ("gold_budget", L.gold_budget_query, BL.budget),
-         ("gold_gdp", L.gold_gdp_query, BL.gdp),
          ("gold_pensions", L.gold_pensions_query, BL.pensions)]
 
 
@@ -67,6 +66,50 @@ def test_budget_fails_without_readable_archive(spark):
         L.check_budget_archives(landed)
 
 
+GDP_HEADER = ["Ano", "Código da Grande Região", "Nome da Grande Região", "Sigla da Unidade da Federação",
+              "Código do Município", "Nome do Município",
+              "Valor adicionado bruto da Agropecuária, \na preços correntes\n(R$ 1.000)",
+              "Valor adicionado bruto da Indústria", "Valor adicionado bruto dos Serviços",
+              "Valor adicionado bruto da Administração", "Impostos, líquidos de subsídios",
+              "Produto Interno Bruto per capita", "Produto Interno Bruto, a preços correntes"]
+
+
+def test_gdp_columns_and_values_on_made_up_archive(spark):
+    # Made-up municipality and figures.
+    header = ";".join(f'"{name}"' for name in GDP_HEADER)
+    body = f"\n{header}\n2019;1;Norte;RO;1100015;Vila;1,5;2;3;4;5;...;15,5\nFonte: x\n"
+    good, bad = _zip([("pib.csv", body.encode())]), _zip([("pib.csv", body.encode("iso-8859-1"))])
+    landed = _landed(spark, [(1, "pib", "pib/a.zip", None, len(good), bytearray(good)),
+                             (2, "pib", "pib/undecodable.zip", None, len(bad), bytearray(bad))])
+    assert [tuple(r) for r in L.gold_gdp(landed).collect()] == [
+        (2019, "1", "Norte", "RO", "1100015", "Vila", 1.5, 2.0, 3.0, 4.0, 5.0, 15.5, None)]
+    columns = {r["target"]: r["col_idx"] for r in L.gdp_column_resolution(L.gdp_rows(landed)).collect()}
+    assert columns["pib"] == 12 and columns["pib_per_capita"] == 11 and columns["vab_agro"] == 6
+
+
+def test_damaged_and_odd_files_do_not_stop_the_others(spark):
+    # Made-up revenue entry with one very long field, and deliberately damaged copies.
+    text = ("\r\nCATEGORIA ECONÔMICA;VALOR REALIZADO;DATA LANÇAMENTO\r\n"
+            f"{'x' * 200_000};1,00;05/01/2022\r\n").encode("iso-8859-1")
+    with io.BytesIO() as buf:
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("r.csv", text)
+        good = buf.getvalue()
+    files = [good, *(good[:at] + bytes([good[at] ^ 0xFF]) + good[at + 1:] for at in range(36, 60))]
+    rows = [(i, "receita", f"receita/{i}.zip", None, len(data), bytearray(data)) for i, data in enumerate(files)]
+    rows.append((99, "receita", "receita/page.htm", None, 6, bytearray(b"<html>")))
+    got = L.gold_revenue(L.silver_revenue(L.revenue_rows(_landed(spark, rows)))).collect()
+    assert (0, 1.0) in {(r.file_id, r.total_arrecadado) for r in got}
+    assert 99 not in {r.file_id for r in got}
+
+
+def test_markup_after_many_spaces_is_html(spark):
+    page = b" " * 5000 + b"<html></html>"
+    landed = _landed(spark, [(1, "receita", "receita/x.zip", None, len(page), bytearray(page))])
+    none = spark.createDataFrame([], "payload_id long, http_status int, content_type string, body string")
+    assert [r.reason for r in L.payload_validation(landed, none).collect()] == ["html"]
+
+
 def test_archive_members_and_validation(spark, data_root):
     base = f"{data_root}/odd"
     members = L.archive_members_query(spark, base)
