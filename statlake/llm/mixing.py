@@ -6,7 +6,9 @@ weight.  A source then takes all its documents as many whole times as fit its
 target.  What is left of the budget is fitted as a subset sum over the counts
 of documents of each exact length: the same share of every length first, then
 single documents from long to short, then a bounded knapsack for the last few
-thousand words.  Which documents of a length are taken depends on a seed.
+thousand words.  Where one document is too long for what is left, others may
+be taken once more instead.  Which documents of a length are taken depends on
+a seed.
 
 The plan needs one row per source and length, never a source's documents in
 one place.  Null and empty texts have no words; a null source is a source of
@@ -101,14 +103,18 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int,
     return taken + fill_exactly(sizes, counts - taken, max(0, min(left, knapsack_words)))
 
 
-def _plan_source(knapsack_words: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _plan_source(most_repeats: int, knapsack_words: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def plan(lengths: pd.DataFrame) -> pd.DataFrame:
         lengths = lengths.sort_values("size", ignore_index=True)
         own, target = int(lengths["source_size"].iloc[0]), round(lengths["target"].iloc[0])
         repeats = target // own if own else 0
-        lengths["repeats"] = repeats
-        lengths["extra"] = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(),
-                                      target - repeats * own, knapsack_words)
+        sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
+        extra, left = np.zeros(len(sizes), np.int64), target - repeats * own
+        for _ in range(most_repeats - repeats):
+            more = fit_budget(sizes, counts, left, knapsack_words)
+            extra, left = extra + more, left - int((more * sizes).sum())
+        lengths["repeats"] = repeats + extra // counts
+        lengths["extra"] = extra % counts
         return lengths
 
     return plan
@@ -128,7 +134,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
                .join(source_targets(sizes, weights, most_repeats).withColumnRenamed("source", "_source"),
                      F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
     plan = lengths.groupBy("source").applyInPandas(
-        _plan_source(knapsack_words),
+        _plan_source(most_repeats, knapsack_words),
         "source string, size long, count long, source_size long, target double, repeats long, extra long")
     plan = plan.select(F.col("source").alias("_source"), F.col("size").alias("_size"),
                        "source_size", "target", "repeats", "extra")
