@@ -139,10 +139,15 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
     return int(written.get["rows"])
 
 
+def holds_data(schema: StructType) -> str:
+    """SQL condition that leaves out the placeholders of a file-partitioned table."""
+    columns = ", ".join(f"CAST({name} AS STRING)" for name in schema.fieldNames() if name != "file_id")
+    return f"coalesce({columns}) IS NOT NULL"
+
+
 def read_by_file(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """Read a file-partitioned table with its declared schema (all partitions)."""
-    held = F.coalesce(*[F.col(name).cast("string") for name in schema.fieldNames() if name != "file_id"])
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(held.isNotNull())
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(holds_data(schema))
 
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:

@@ -295,9 +295,10 @@ def register_sql_views(spark: SparkSession, lake: K.Lake) -> list[str]:
 def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "default") -> list[str]:
     """Register every available gold table as an external catalog table.
 
-    File-partitioned tables get their partitions recovered, so partitions
-    written by later loads become visible; call again after each load (the
-    replaced tables then point at their newest version).
+    File-partitioned tables are registered as ``<name>_by_file`` with their
+    partitions recovered, and read through a view that leaves out placeholders.
+    Call again after each load: new partitions become visible, and replaced
+    tables point at their newest version.
     """
     names = []
     for dataset, name in SQL_NAMES:
@@ -306,12 +307,17 @@ def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "
         if location is None or not K.exists(spark, location):
             continue
         full = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if not spark.catalog.tableExists(full) or spark.catalog.getTable(full).tableType != "VIEW":
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
         if dataset in BY_FILE:
+            files = f"{full}_by_file"
+            spark.sql(f"DROP TABLE IF EXISTS {files}")
             cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BY_FILE[dataset].fields)
-            spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY (file_id) "
+            spark.sql(f"CREATE TABLE {files} ({cols}) USING parquet PARTITIONED BY (file_id) "
                       f"LOCATION '{location}'")
-            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+            spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
+            spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM {files} "
+                      f"WHERE {K.holds_data(BY_FILE[dataset])}")
         else:
             spark.catalog.createTable(full, path=location, source="parquet")
         names.append(full)
