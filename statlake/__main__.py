@@ -30,9 +30,9 @@ def _session(master: str | None) -> SparkSession:
 
 def _query(name: str):
     from statlake.plans import (benefits, hdi, incremental, landed, models, panels, refresh,
-                                series, sidra)
+                                series, sidra, star)
     from statlake.streaming import jobs
-    for mod in (benefits, series, sidra, landed, hdi, panels, models, refresh, incremental, jobs):
+    for mod in (benefits, series, sidra, landed, hdi, panels, models, refresh, incremental, star, jobs):
         fn = getattr(mod, f"{name}_query", None)
         if fn is not None:
             return fn

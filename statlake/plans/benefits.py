@@ -300,6 +300,23 @@ def benefit_concentration(silver: DataFrame, top_fraction: float = 0.1) -> DataF
                       F.when(positive, F.col("_max") / F.col("valor_total")).alias("share_maior"))
 
 
+def programme_succession(files: DataFrame, silver: DataFrame) -> DataFrame:
+    """Beneficiaries by the set of programmes that ever paid them.
+
+    A payment belongs to the programme of its file's month, so late payments
+    stay with the programme that made them; files of no programme are left
+    out.  Payments are first reduced to one row per id.
+    """
+    names = [name for name, _, _ in PROGRAMME_PERIODS]
+    paying = route_by_period(files).filter(F.col("programa").isNotNull()).select("file_id", "programa")
+    per_id = (silver.filter(F.col("nis").isNotNull()).select("file_id", "nis", "valor")
+              .join(paying, "file_id").groupBy("nis").agg(
+                  *[F.bool_or(F.col("programa") == name).alias(name) for name in names],
+                  F.sum(F.col("valor").try_cast("decimal(38,6)")).alias("valor")))
+    return per_id.groupBy(*names).agg(F.count(F.lit(1)).alias("beneficiarios"),
+                                      F.sum("valor").cast("double").alias("valor_pago"))
+
+
 def repeated_payments(silver: DataFrame) -> DataFrame:
     """Ids paid more than once for the same reference month."""
     return (_paid(silver).groupBy("nis", "referencia_data").agg(
@@ -518,6 +535,11 @@ def gold_benefits_query(spark, base_dir):
     return gold_benefits(silver_benefits(*_inputs(spark, base_dir)))
 
 
+def programme_succession_query(spark, base_dir):
+    return programme_succession(read_table(spark, base_dir, PAYMENT_FILES),
+                                silver_benefits_query(spark, base_dir))
+
+
 def _over_silver(fn):
     def query(spark, base_dir):
         return fn(silver_benefits(*_inputs(spark, base_dir)))

@@ -1,14 +1,14 @@
 """Human development index from fetched state-list pages, page links and
 the municipal GDP release listing.
 
-Pages are parsed into table cells on executors; selecting the qualifying
-table, attaching header levels, unpivoting cells to (state, year, metric)
-and pivoting back are Spark aggregations and joins.
+Pages are parsed into tables on executors, once; selecting the qualifying
+table, unpivoting its cells to (state, year, metric) and pivoting back are
+Spark expressions and aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.numbers import parse_grouped_unsigned
@@ -26,47 +26,40 @@ METRICS = (("IDH", "valor_idhm"), ("E", "idh_educacao"), ("L", "idh_longevidade"
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """Every cell of every table on every page as a grid with header levels."""
-    return H.with_header_levels(H.table_cells(pages)).select(
-        "page_id", "table_idx", "row_idx", "col_idx", "is_header", "text", "header",
-        "n_header_rows")
+    return H.tables(pages).select("page_id", "table_idx", F.inline("cells"), "n_header_rows").select(
+        "page_id", "table_idx", "row_idx", "col_idx", "is_header", "text", "header", "n_header_rows")
 
 
-def select_hdi_table(pages: DataFrame, cells: DataFrame) -> DataFrame:
+def select_hdi_table(pages: DataFrame) -> DataFrame:
     """The qualifying table: on the latest fetched page having one, the first
     table with two or more header rows whose header texts include the state
-    column title and 2010.  One row ``(page_id, table_idx)`` or none."""
-    hdr = cells.filter(F.col("row_idx") < F.col("n_header_rows"))
-    q = hdr.groupBy("page_id", "table_idx", "n_header_rows").agg(
-        F.bool_or(F.col("text").contains(LABEL_HEADER)).alias("has_label"),
-        F.bool_or(F.col("text").contains(REQUIRED_HEADER)).alias("has_year"))
-    q = q.filter((F.col("n_header_rows") >= 2) & F.col("has_label") & F.col("has_year"))
-    q = q.join(pages.select("page_id", "fetched_at"), "page_id")
-    best = q.agg(F.max_by(F.struct("page_id", "table_idx"),
-                          F.struct("fetched_at", "page_id", -F.col("table_idx"))).alias("t"))
-    return best.filter(F.col("t").isNotNull()).select("t.page_id", "t.table_idx")
+    column title and 2010.  One row with its cells, or none."""
+    def in_header(text: str) -> Column:
+        return F.exists("cells", lambda c: (c["row_idx"] < F.col("n_header_rows")) & c["text"].contains(text))
 
-
-def _selected(pages: DataFrame) -> DataFrame:
-    cells = H.with_header_levels(H.table_cells(pages))
-    chosen = select_hdi_table(pages, cells)
-    return cells.join(chosen, ["page_id", "table_idx"])
+    fits = H.tables(pages).filter((F.col("n_header_rows") >= 2) & in_header(LABEL_HEADER)
+                                  & in_header(REQUIRED_HEADER))
+    dated = fits.join(pages.select("page_id", "fetched_at"), "page_id")
+    best = dated.agg(F.max_by(F.struct("page_id", "n_header_rows", "cells"),
+                              F.struct("fetched_at", "page_id", -F.col("table_idx"))).alias("t"))
+    return best.filter(F.col("t").isNotNull()).select("t.*")
 
 
 def _labelled(pages: DataFrame) -> DataFrame:
-    """Data cells of the selected table with their row's label."""
-    t = _selected(pages)
-    label_col = (t.filter(F.exists("header", lambda h: h.contains(LABEL_HEADER)))
-                  .groupBy("page_id", "table_idx").agg(F.min("col_idx").alias("label_col")))
-    t = t.join(label_col, ["page_id", "table_idx"])
-    data = t.filter(F.col("row_idx") >= F.col("n_header_rows"))
-    labels = data.filter(F.col("col_idx") == F.col("label_col")).select(
-        "page_id", "table_idx", "row_idx", F.col("text").alias("label"))
-    return data.join(labels, ["page_id", "table_idx", "row_idx"])
+    """Data rows of the selected table: label, label column and other cells."""
+    is_label = F.filter("cells", lambda c: F.exists(c["header"], lambda h: h.contains(LABEL_HEADER)))
+    t = select_hdi_table(pages).withColumn("label_col", F.array_min(F.transform(is_label, lambda c: c["col_idx"])))
+    data = t.select("page_id", "n_header_rows", "label_col", F.inline("cells")).filter(
+        F.col("row_idx") >= F.col("n_header_rows"))
+    label = F.max(F.when(F.col("col_idx") == F.col("label_col"), F.col("text")))
+    values = F.collect_list(F.when(F.col("col_idx") != F.col("label_col"), F.struct("col_idx", "header", "text")))
+    return data.groupBy("page_id", "row_idx").agg(label.alias("label"), values.alias("values")).filter(
+        F.col("label").isNotNull())
 
 
 def unmatched_state_labels(pages: DataFrame, states: DataFrame) -> DataFrame:
     """Row labels of the selected table that match no state name."""
-    d = _labelled(pages).filter(F.col("col_idx") == F.col("label_col"))
+    d = _labelled(pages)
     names = F.broadcast(states.select(F.col("name").alias("label")))
     return (d.join(names, "label", "left_anti")
              .groupBy("page_id", "label").agg(F.count(F.lit(1)).alias("rows"))
@@ -75,7 +68,7 @@ def unmatched_state_labels(pages: DataFrame, states: DataFrame) -> DataFrame:
 
 def hdi_long(pages: DataFrame, states: DataFrame) -> DataFrame:
     """One row per data cell of a matched state in a year-and-metric column."""
-    d = _labelled(pages).filter(F.col("col_idx") != F.col("label_col"))
+    d = _labelled(pages).select("row_idx", "label", F.inline("values"))
     metric = F.element_at("header", -1)
     d = d.withColumn("ano", H.year_in(F.col("header"))).withColumn("metric", metric)
     d = d.filter(F.col("ano").isNotNull()
@@ -151,8 +144,7 @@ def _states(spark, base_dir):
 
 
 def check_hdi_table(pages: DataFrame) -> None:
-    cells = H.with_header_levels(H.table_cells(pages))
-    if select_hdi_table(pages, cells).isEmpty():
+    if select_hdi_table(pages).isEmpty():
         raise DatasetFailed("human development: no qualifying table")
 
 

@@ -11,7 +11,9 @@ values and indices are never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.dates import month_index
@@ -82,6 +84,74 @@ def indicator_panel_year(inflation: DataFrame, daily_rate: DataFrame, debt: Data
                         "populacao", "beneficios", "arrecadado")
 
 
+def fiscal_ratios_year(gdp: DataFrame, debt: DataFrame, revenue_gold: DataFrame,
+                       benefits_gold: DataFrame, population: DataFrame) -> DataFrame:
+    """Debt, revenue and benefits as percentages of each year's GDP, and GDP
+    per inhabitant.
+
+    GDP is published in thousands, the amounts in units.  Years without a
+    positive GDP are left out; a figure without a source value is null.
+    """
+    pib = (gdp.groupBy("ano")
+              .agg((money_sum(F.col("pib")) * 1000).alias("pib"),
+                   F.count_if(F.col("pib").isNull()).alias("municipios_sem_pib"))
+              .filter(F.col("pib") > 0))
+    div = debt.groupBy("ano").agg(money_sum(F.col("valor_divida")).alias("_divida"))
+    rev = revenue_gold.groupBy("ano").agg(money_sum(F.col("total_arrecadado")).alias("_receita"))
+    ben = (benefits_gold.groupBy(F.year("referencia_data").alias("ano"))
+                        .agg(money_sum(F.col("valor_pago")).alias("_beneficios")))
+    pop = population.groupBy("ano").agg(F.max("populacao").alias("_populacao"))
+    out = pib
+    for source in (div, rev, ben, pop):
+        out = out.join(source, "ano", "left")
+    shares = [(F.col(f"_{name}") / F.col("pib") * 100).alias(f"{name}_pct")
+              for name in ("divida", "receita", "beneficios")]
+    return out.select("ano", "pib", "municipios_sem_pib", *shares,
+                      F.when(F.col("_populacao") != 0, F.col("pib") / F.col("_populacao"))
+                       .alias("pib_por_habitante"))
+
+
+STATE_MEASURES = ("beneficios_valor", "desemprego_media", "idhm", "aposentados", "pib_total")
+
+
+def indicator_correlations(panel: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of state indicators, over all
+    state-years holding both (``r``) and after taking off each state's own
+    mean over them (``r_no_estado``), which leaves out how large states are.
+
+    A measure without variation has no correlation: null.  The panel has one
+    row per state and year, so a state's rows are few.
+    """
+    pairs = list(combinations(STATE_MEASURES, 2))
+    keys = ["medida_a", "medida_b"]
+    both = panel.select("cod_uf", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("medida_a"), F.lit(b).alias("medida_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+    def off_mean(c: str, *group: str) -> Column:
+        # Equal values must give exactly 0, which their rounded mean may not.
+        w = Window.partitionBy(*group)
+        return F.when(F.min(c).over(w) < F.max(c).over(w), F.col(c) - F.avg(c).over(w)).otherwise(0.0)
+
+    def correlation(x: str, y: str) -> Column:
+        scale = F.sqrt(F.sum(F.col(x) ** 2)) * F.sqrt(F.sum(F.col(y) ** 2))
+        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.sum(F.col(x) * F.col(y)), scale)))
+
+    # greatest and least skip nulls, so an undefined correlation is made null again.
+    def defined(x: str, y: str) -> Column:
+        return (F.max(F.abs(x)) > 0) & (F.max(F.abs(y)) > 0)
+
+    stats = (both.select(*keys, off_mean("x", *keys).alias("x"), off_mean("y", *keys).alias("y"),
+                         off_mean("x", *keys, "cod_uf").alias("dx"), off_mean("y", *keys, "cod_uf").alias("dy"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                 F.when(defined("x", "y"), correlation("x", "y")).alias("r"),
+                                 F.when(defined("dx", "dy"), correlation("dx", "dy")).alias("r_no_estado")))
+    every = panel.sparkSession.createDataFrame(pairs, "medida_a string, medida_b string")
+    return every.join(stats, keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r", "r_no_estado")
+
+
 def price_index(inflation: DataFrame) -> DataFrame:
     """Cumulative price index per inflation month, whether it is unbroken
     (no missing month since the first), and the latest month's index.
@@ -239,6 +309,18 @@ def indicator_panel_year_query(spark, base_dir):
         L.gold_revenue(L.silver_revenue(L.revenue_rows(lf))))
 
 
+def fiscal_ratios_year_query(spark, base_dir):
+    ap = read_table(spark, base_dir, API_PAYLOADS)
+    lf = read_table(spark, base_dir, LANDED_FILES)
+    return fiscal_ratios_year(L.gold_gdp(lf), S.gold_debt(ap),
+                              L.gold_revenue(L.silver_revenue(L.revenue_rows(lf))),
+                              B.gold_benefits_query(spark, base_dir), SD.gold_population(ap))
+
+
+def indicator_correlations_query(spark, base_dir):
+    return indicator_correlations(indicator_panel_state_year_query(spark, base_dir))
+
+
 def benefits_real_terms_query(spark, base_dir):
     return benefits_real_terms(B.benefits_state_month_query(spark, base_dir),
                                S.gold_inflation(read_table(spark, base_dir, API_PAYLOADS)))

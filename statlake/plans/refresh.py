@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,9 @@ SQL_NAMES = (
 )
 BY_FILE = {"gold_benefits": GOLD_BENEFITS_SCHEMA, "gold_revenue": GOLD_REVENUE_SCHEMA}
 
+# Columns saying where a gold row came from; the published tables leave them out.
+LINEAGE = ("file_id", "member", "line_no")
+
 
 @dataclass
 class Context:
@@ -269,15 +273,18 @@ def refresh_all(spark: SparkSession, base_dir: str, lake: K.Lake) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, lake: K.Lake, dataset: str) -> DataFrame:
-    """Current gold table of a dataset."""
+    """Current gold table of a dataset; :class:`FileNotFoundError` if none was written."""
     path = lake.table("gold", dataset)
     if dataset in BY_FILE:
+        if not K.exists(spark, path):
+            raise FileNotFoundError(path)
         return K.read_by_file(spark, path, BY_FILE[dataset])
     return K.read_current(spark, path)
 
 
 def register_sql_views(spark: SparkSession, lake: K.Lake) -> list[str]:
-    """Expose every available gold table under its stable SQL name.
+    """Expose every available gold table under its stable SQL name, in its
+    published columns (without :data:`LINEAGE`).
 
     Views read the table folders directly, so file partitions added by later
     loads are visible without any catalog repair.
@@ -285,7 +292,7 @@ def register_sql_views(spark: SparkSession, lake: K.Lake) -> list[str]:
     names = []
     for dataset, view in SQL_NAMES:
         try:
-            read_gold(spark, lake, dataset).createOrReplaceTempView(view)
+            read_gold(spark, lake, dataset).drop(*LINEAGE).createOrReplaceTempView(view)
             names.append(view)
         except FileNotFoundError:
             continue
@@ -293,12 +300,12 @@ def register_sql_views(spark: SparkSession, lake: K.Lake) -> list[str]:
 
 
 def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "default") -> list[str]:
-    """Register every available gold table as an external catalog table.
+    """Register every available gold table in the catalog.
 
-    File-partitioned tables are registered as ``<name>_by_file`` with their
-    partitions recovered, and read through a view that leaves out placeholders.
-    Call again after each load: new partitions become visible, and replaced
-    tables point at their newest version.
+    The files are registered as external table ``<name>_files`` (partitions
+    recovered) and read through view ``<name>``, which has the published
+    columns and leaves out placeholders.  Call again after each load: new
+    partitions become visible, and replaced tables point at their newest version.
     """
     names = []
     for dataset, name in SQL_NAMES:
@@ -307,23 +314,35 @@ def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "
         if location is None or not K.exists(spark, location):
             continue
         full = f"{database}.{name}"
-        if not spark.catalog.tableExists(full) or spark.catalog.getTable(full).tableType != "VIEW":
-            spark.sql(f"DROP TABLE IF EXISTS {full}")
+        files = f"{full}_files"
+        spark.sql(f"DROP TABLE IF EXISTS {files}")
         if dataset in BY_FILE:
-            files = f"{full}_by_file"
-            spark.sql(f"DROP TABLE IF EXISTS {files}")
             cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BY_FILE[dataset].fields)
             spark.sql(f"CREATE TABLE {files} ({cols}) USING parquet PARTITIONED BY (file_id) "
                       f"LOCATION '{location}'")
             spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
-            spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM {files} "
-                      f"WHERE {K.holds_data(BY_FILE[dataset])}")
+            rows = f"WHERE {K.holds_data(BY_FILE[dataset])}"
         else:
-            spark.catalog.createTable(full, path=location, source="parquet")
+            spark.catalog.createTable(files, path=location, source="parquet")
+            rows = ""
+        published = ", ".join(c for c in spark.table(files).columns if c not in LINEAGE)
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {published} FROM {files} {rows}")
         names.append(full)
     return names
 
 
+def column_fill(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a table: place, name, type, rows and nulls, in
+    one pass over the table."""
+    counts = table.agg(F.count(F.lit(1)).alias("linhas"),
+                       *[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(table.columns)])
+    columns = [F.struct(F.lit(i + 1).alias("pos"), F.lit(f.name).alias("coluna"),
+                        F.lit(f.dataType.simpleString()).alias("tipo"), F.col(f"_{i}").alias("nulos"))
+               for i, f in enumerate(table.schema.fields)]
+    return counts.select(F.lit(name).alias("table_name"), "linhas", F.inline(F.array(*columns))).select(
+        "table_name", "pos", "coluna", "tipo", "linhas", "nulos")
+
+
 def lake_in_checkpoint_dir(spark: SparkSession, label: str) -> K.Lake:
     """A fresh lake folder under the session's shared checkpoint folder."""
     from statlake.session import checkpoint_dir
@@ -340,3 +359,11 @@ def gold_sql_views_query(spark, base_dir):
     views = register_sql_views(spark, lake)
     counts = [(v, spark.sql(f"SELECT count(*) AS n FROM {v}").first()["n"]) for v in views]
     return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def published_tables_query(spark, base_dir):
+    """Refresh all gold tables, offer them to SQL and report how full their columns are."""
+    lake = lake_in_checkpoint_dir(spark, "published")
+    refresh_all(spark, base_dir, lake)
+    return reduce(DataFrame.unionByName,
+                  [column_fill(spark.table(view), view) for view in register_sql_views(spark, lake)])

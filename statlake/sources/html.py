@@ -3,8 +3,9 @@
 Table grids are built inside a Python task per page (standard-library
 ``html.parser``; no third-party HTML library is needed): every ``<table>``
 becomes a grid in which a cell spanning several rows or columns fills every
-position it covers.  Header levels, selection and reshaping happen in Spark
-over the cell rows.  Links are extracted with a native regular expression.
+position it covers, and is one row, with its header levels beside each cell.
+Selection and reshaping happen in Spark.  Links are extracted with a native
+regular expression.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from statlake.functions.text import clean_label
 
-CELLS_SCHEMA = ("page_id long, table_idx int, row_idx int, col_idx int, "
-                "is_header boolean, text string")
+TABLES_SCHEMA = ("page_id long, table_idx int, n_header_rows int, cells array<struct<"
+                 "row_idx: int, col_idx: int, is_header: boolean, text: string, header: array<string>>>")
 
 # An attribute other than href, with its value if it has one.
 _OTHER_ATTRIBUTE = r"""(?!href[\s=/>])[^\s=/>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
@@ -106,42 +107,39 @@ def _grid(rows):
     return taken
 
 
-def _cells(batches):
+def _table(grid) -> tuple[int, list[dict]]:
+    """Number of header rows (leading rows made only of header cells) and the
+    cells in reading order, each with its column's header texts top to bottom."""
+    data_rows = [r for (r, _), (is_th, _) in grid.items() if not is_th]
+    n_header = min(data_rows) if data_rows else max((r for r, _ in grid), default=-1) + 1
+    levels: dict[int, list[str]] = {}
+    cells = []
+    for (r, c), (is_th, text) in sorted(grid.items()):
+        if r < n_header:
+            levels.setdefault(c, []).append(text)
+        cells.append({"row_idx": r, "col_idx": c, "is_header": is_th, "text": text})
+    for cell in cells:
+        cell["header"] = levels.get(cell["col_idx"])
+    return n_header, cells
+
+
+def _tables(batches):
     for pdf in batches:
-        out = []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             if html is None:
                 continue
             p = _TableParser()
             p.feed(html)
             p.close()
-            for t_idx, rows in enumerate(p.tables):
-                for (r, c), (is_th, text) in sorted(_grid(rows).items()):
-                    out.append((page_id, t_idx, r, c, is_th, text))
-        yield pd.DataFrame(out, columns=["page_id", "table_idx", "row_idx", "col_idx",
-                                         "is_header", "text"])
-
-
-def table_cells(pages: DataFrame) -> DataFrame:
-    """One row per grid position of every table on every page, raw text."""
-    return pages.select("page_id", "html").mapInPandas(_cells, CELLS_SCHEMA)
-
-
-def with_header_levels(cells: DataFrame) -> DataFrame:
-    """Cells with cleaned text, the table's header row count (leading rows made
-    only of header cells) and, per column, the header texts top to bottom."""
-    c = cells.withColumn("text", clean_label(F.col("text")))
-    per_row = c.groupBy("page_id", "table_idx", "row_idx").agg(F.bool_and("is_header").alias("all_th"))
-    n_hdr = per_row.groupBy("page_id", "table_idx").agg(
-        F.coalesce(F.min(F.when(~F.col("all_th"), F.col("row_idx"))),
-                   F.max("row_idx") + 1).alias("n_header_rows"))
-    c = c.join(n_hdr, ["page_id", "table_idx"])
-    levels = (c.filter(F.col("row_idx") < F.col("n_header_rows"))
-               .groupBy("page_id", "table_idx", "col_idx")
-               .agg(F.sort_array(F.collect_list(F.struct("row_idx", "text"))).alias("_h")))
-    levels = levels.select("page_id", "table_idx", "col_idx",
-                           F.transform("_h", lambda s: s["text"]).alias("header"))
-    return c.join(levels, ["page_id", "table_idx", "col_idx"], "left")
+            out = [(page_id, i, *_table(_grid(rows))) for i, rows in enumerate(p.tables)]
+            yield pd.DataFrame(out, columns=["page_id", "table_idx", "n_header_rows", "cells"])
+
+
+def tables(pages: DataFrame) -> DataFrame:
+    """One row per table of every page with its cells, their texts cleaned."""
+    raw = pages.select("page_id", "html").mapInPandas(_tables, TABLES_SCHEMA)
+    return raw.withColumn("cells", F.transform("cells", lambda c: c.withField(
+        "text", clean_label(c["text"])).withField("header", F.transform(c["header"], clean_label))))
 
 
 def links(pages: DataFrame) -> DataFrame:

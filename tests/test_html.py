@@ -74,7 +74,7 @@ def test_nested_tables_and_unclosed_cells(spark):
     page = """<table><tr><td>a<table><tr><td>inner</td></tr></table></td><td colspan=3>b
     <tr><td>c<td>d</table>"""
     cells = {(r.table_idx, r.row_idx, r.col_idx): r.text
-             for r in H.table_cells(_pages(spark, page)).collect()}
+             for r in HD.html_table_cells(_pages(spark, page)).collect()}
     assert cells[(1, 0, 0)] == "inner"
     assert cells[(0, 0, 1)].strip() == "b" and cells[(0, 0, 3)].strip() == "b"
     assert cells[(0, 1, 0)] == "c" and cells[(0, 1, 1)] == "d"
