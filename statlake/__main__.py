@@ -1,5 +1,6 @@
 """Command-line entry point.
 
+    python -m statlake land        --downloads DIR --landed DIR
     python -m statlake refresh     --landed DIR --lake DIR
     python -m statlake incremental --landed DIR --lake DIR [--files-per-batch N]
     python -m statlake stream      --landed DIR --lake DIR --what benefits|series|revenue
@@ -41,8 +42,9 @@ def _query(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="statlake")
-    p.add_argument("command", choices=["refresh", "incremental", "stream", "query"])
+    p.add_argument("command", choices=["land", "refresh", "incremental", "stream", "query"])
     p.add_argument("name", nargs="?")
+    p.add_argument("--downloads", help="folder of downloaded archives, responses and pages")
     p.add_argument("--landed", required=True, help="folder of landed tables")
     p.add_argument("--lake", help="lake folder for bronze, silver and gold tables")
     p.add_argument("--out", help="folder to write a query result as Parquet")
@@ -53,7 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(a.master)
 
     from statlake.lake import Lake
-    if a.command == "refresh":
+    if a.command == "land":
+        from statlake.plans.landed import payload_validation_query
+        from statlake.sources.files import land_downloads
+        land_downloads(spark, a.downloads, a.landed)
+        print("files and responses that cannot be used:")
+        payload_validation_query(spark, a.landed).filter("NOT accepted").show(1000, truncate=False)
+    elif a.command == "refresh":
         from statlake.plans.refresh import refresh_all
         refresh_all(spark, a.landed, Lake(a.lake)).show(truncate=False)
     elif a.command == "incremental":

@@ -23,7 +23,7 @@ from statlake.operators.headers import GDP_FRAGMENTS, gdp_resolution, slug_names
 from statlake.plans.series import DatasetFailed
 from statlake.sources import archives as A
 from statlake.sources.tables import API_PAYLOADS, LANDED_FILES, read_table
-from statlake.sources.workbook import workbook_rows
+from statlake.sources.workbook import csv_or_workbook_rows, workbook_rows
 
 REVENUE = "receita"
 BUDGET = "orcamentos"
@@ -173,8 +173,9 @@ def budget_execution_by_function(gold: DataFrame) -> DataFrame:
 # Municipal GDP
 
 def gdp_rows(landed: DataFrame) -> DataFrame:
-    """Bronze GDP rows with original headers (row 0) from each archive's CSV."""
-    return A.csv_rows(_dataset(landed, GDP), "first", "utf-8")
+    """Bronze GDP rows with original headers (row 0) from each archive's CSV or,
+    without one, its workbook."""
+    return csv_or_workbook_rows(_dataset(landed, GDP).filter(A.is_zip_name(F.col("path"))))
 
 
 def gdp_header_columns(rows: DataFrame) -> DataFrame:

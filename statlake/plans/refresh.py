@@ -89,8 +89,9 @@ class Context:
 
 def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tuple[int, int]:
     """Load the given payment files: silver and gold partitions of these files
-    are replaced; a per-file report of lines read and gold rows written is
-    kept.  Only the lines of these files are read further, and a file that
+    are replaced, as are their quarantined lines, and then the versions loaded
+    are logged; a per-file report of lines read and gold rows written is kept.
+    Only the lines of these files are read further, and a file that
     gives no rows now loses those of its earlier version.  Returns the lines
     read and the gold rows written."""
     lines = lines.join(files.select("file_id"), "file_id", "left_semi")
@@ -99,10 +100,14 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tupl
     accepted = status.filter(F.col("status") == "ok").select("file_id")
     silver = B.silver_benefits(files, lines)
     K.publish_by_file(silver, silver_path, "line_no", files=files)
+    K.publish_by_file(B.quarantine_bad_lines(files, lines), ctx.path("quarantine", "gold_benefits"),
+                      "line_no", files=files)
     loaded = K.read_by_file(ctx.spark, silver_path, SILVER_BENEFITS_SCHEMA).join(
         accepted, "file_id", "left_semi")
     gold = B.gold_benefits(loaded)
     K.publish_by_file(gold, gold_path, files=files)
+    K.publish_replace(files.select("path", "archive_bytes", "modified_at", F.current_timestamp().alias("ingested_at")),
+                      ctx.path("_state", "ingest_log"), ctx.run_id)
     written = K.read_by_file(ctx.spark, gold_path, GOLD_BENEFITS_SCHEMA).join(accepted, "file_id", "left_semi")
     per_file = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("gold_rows"))
     read = loaded.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
@@ -111,8 +116,6 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tupl
                             F.coalesce("lines_read", F.lit(0)).alias("lines_read"),
                             F.coalesce("gold_rows", F.lit(0)).alias("gold_rows")))
     ctx.report("gold_benefits", report)
-    K.publish_by_file(B.quarantine_bad_lines(files, lines), ctx.path("quarantine", "gold_benefits"),
-                      "line_no", files=files)
     totals = report.agg(F.sum("lines_read").alias("r"), F.sum("gold_rows").alias("w")).first()
     return int(totals.r or 0), int(totals.w or 0)
 
@@ -361,6 +364,29 @@ def gold_sql_views_query(spark, base_dir):
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
+# The measure that stands for each gold table in a check of totals.
+MAIN_MEASURE = {
+    "gold_benefits": "valor_pago", "gold_revenue": "total_arrecadado", "gold_budget": "orcamento_realizado",
+    "gold_gdp": "pib", "gold_inflation": "valor_ipca", "gold_policy_rate": "valor_selic",
+    "gold_debt": "valor_divida", "gold_unemployment": "taxa_desemprego", "gold_labour_force": "pessoas",
+    "gold_population": "populacao", "gold_hdi": "valor_idhm", "gold_pensions": "total_aposentados",
+}
+
+
+def gold_totals(spark: SparkSession, lake: K.Lake) -> DataFrame:
+    """Rows and main total of every gold table; both null where none was written."""
+    rows = []
+    for dataset, measure in MAIN_MEASURE.items():
+        try:
+            table = read_gold(spark, lake, dataset)
+            counted = table.agg(F.count(F.lit(1)).alias("linhas"), F.sum(F.col(measure).cast("double")).alias("total"))
+        except FileNotFoundError:
+            counted = spark.range(1).select(F.lit(None).cast("long").alias("linhas"),
+                                            F.lit(None).cast("double").alias("total"))
+        rows.append(counted.select(F.lit(dataset).alias("dataset"), "linhas", "total"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def published_tables_query(spark, base_dir):
     """Refresh all gold tables, offer them to SQL and report how full their columns are."""
     lake = lake_in_checkpoint_dir(spark, "published")

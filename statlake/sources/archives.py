@@ -83,7 +83,7 @@ def decodes(stream, encoding: str) -> bool:
         return False
 
 
-def _csv_rows(fid, member, open_stream, encoding):
+def csv_file_rows(fid, member, open_stream, encoding):
     """Rows from the first one that is not blank, which is the header."""
     if not decodes(open_stream(), encoding):
         return
@@ -110,7 +110,7 @@ def _reader(members: str, encoding: str, plain_files: bool):
                 if not path.lower().endswith(".zip"):
                     if not plain_files:
                         continue
-                    rows = _csv_rows(fid, path.rsplit("/", 1)[-1], lambda: io.BytesIO(content), encoding)
+                    rows = csv_file_rows(fid, path.rsplit("/", 1)[-1], lambda: io.BytesIO(content), encoding)
                 else:
                     zf = open_zip(content)
                     if zf is None:
@@ -118,7 +118,7 @@ def _reader(members: str, encoding: str, plain_files: bool):
                     names = [i.filename for i in zf.infolist() if is_csv_name(i.filename)]
                     if members == "first":
                         names = names[:1]
-                    rows = (r for n in names for r in _csv_rows(fid, n, lambda: zf.open(n), encoding))
+                    rows = (r for n in names for r in csv_file_rows(fid, n, lambda: zf.open(n), encoding))
                 for r in rows:
                     buf.append(r)
                     if len(buf) >= BATCH_ROWS:

@@ -18,7 +18,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from statlake.sources.archives import BATCH_ROWS, ROWS_SCHEMA, open_zip
+from statlake.sources.archives import BATCH_ROWS, ROWS_SCHEMA, csv_file_rows, is_csv_name, open_zip
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -96,47 +96,65 @@ def _ods_rows(book: zipfile.ZipFile):
                 yield list(fields)
 
 
-def pick_workbook(names: list[str]) -> str | None:
-    """Preferred workbook member: ``.xlsx``, then other ``.xls*``, then ``.ods``."""
-    lower = [(n, n.lower()) for n in names]
-    for test in (lambda s: s.endswith(".xlsx"), lambda s: re.search(r"\.xls[a-z]?$", s),
-                 lambda s: s.endswith(".ods")):
-        for n, s in lower:
-            if test(s):
-                return n
-    return None
-
-
-def _workbook_rows(batches):
-    buf = []
-    for pdf in batches:
-        for fid, content in zip(pdf["file_id"], pdf["content"]):
-            zf = open_zip(content) if content is not None else None
-            if zf is None:
-                continue
-            member = pick_workbook([i.filename for i in zf.infolist()])
-            if member is None:
-                continue
-            book = open_zip(zf.read(member))
-            if book is None:
-                continue
-            names = book.namelist()
-            if "xl/workbook.xml" in names:
-                rows = _xlsx_rows(book)
-            elif "content.xml" in names:
-                rows = _ods_rows(book)
-            else:
-                continue
-            for i, fields in enumerate(r for r in rows if r):
-                buf.append((fid, member, i, fields))
-                if len(buf) >= BATCH_ROWS:
-                    yield pd.DataFrame(buf, columns=["file_id", "member", "line_no", "fields"])
-                    buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=["file_id", "member", "line_no", "fields"])
+def workbook_names(names: list[str]) -> list[str]:
+    """Workbook members, the preferred format first: ``.xlsx``, other ``.xls*``, ``.ods``."""
+    formats = (r"\.xlsx$", r"\.xls[a-wyz]?$", r"\.ods$")
+    return [n for f in formats for n in names if re.search(f, n.lower())]
+
+
+def _sheet(book: zipfile.ZipFile | None):
+    """A function giving the rows of the first sheet, or None if it cannot be
+    read to its end."""
+    if book is None:
+        return None
+    parts = book.namelist()
+    read = _xlsx_rows if "xl/workbook.xml" in parts else _ods_rows if "content.xml" in parts else None
+    if read is None:
+        return None
+    try:
+        for _ in read(book):
+            pass
+    except (ET.ParseError, KeyError, ValueError, IndexError, AttributeError, StopIteration, RuntimeError):
+        return None
+    return lambda: (r for r in read(book) if r)
+
+
+def _first_sheet(fid, zf: zipfile.ZipFile):
+    """Rows of the first workbook of an archive that can be read."""
+    for member in workbook_names([i.filename for i in zf.infolist()]):
+        rows = _sheet(open_zip(zf.read(member)))
+        if rows is not None:
+            return ((fid, member, i, fields) for i, fields in enumerate(rows()))
+    return iter(())
+
+
+def _release_rows(encoding: str | None):
+    def read(batches):
+        buf = []
+        for pdf in batches:
+            for fid, content in zip(pdf["file_id"], pdf["content"]):
+                zf = open_zip(content) if content is not None else None
+                if zf is None:
+                    continue
+                csv_names = [i.filename for i in zf.infolist() if is_csv_name(i.filename)] if encoding else []
+                rows = (csv_file_rows(fid, csv_names[0], lambda: zf.open(csv_names[0]), encoding) if csv_names
+                        else _first_sheet(fid, zf))
+                for r in rows:
+                    buf.append(r)
+                    if len(buf) >= BATCH_ROWS:
+                        yield pd.DataFrame(buf, columns=["file_id", "member", "line_no", "fields"])
+                        buf = []
+        if buf:
+            yield pd.DataFrame(buf, columns=["file_id", "member", "line_no", "fields"])
+    return read
 
 
 def workbook_rows(archives: DataFrame) -> DataFrame:
-    """First-sheet rows of the preferred workbook inside each archive
+    """First-sheet rows of the preferred readable workbook inside each archive
     (``file_id``, ``content`` columns); row 0 is the header."""
-    return archives.select("file_id", "content").mapInPandas(_workbook_rows, ROWS_SCHEMA)
+    return archives.select("file_id", "content").mapInPandas(_release_rows(None), ROWS_SCHEMA)
+
+
+def csv_or_workbook_rows(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """As :func:`workbook_rows`, but an archive's first CSV member goes before its workbooks."""
+    return archives.select("file_id", "content").mapInPandas(_release_rows(encoding), ROWS_SCHEMA)

@@ -7,6 +7,7 @@ import datetime as dt
 from statlake import lake as K
 from statlake.plans import benefits as B
 from statlake.plans import panels, sidra
+from statlake.plans.incremental import load_redelivery
 from statlake.plans.refresh import GOLD_BENEFITS_SCHEMA, Context, load_benefit_files
 from statlake.sources import html
 
@@ -50,8 +51,8 @@ def test_links_are_read_attribute_by_attribute(spark):
 def test_reloaded_file_without_rows_loses_its_old_ones(spark, scratch):
     header = "MÊS REFERÊNCIA;MÊS COMPETÊNCIA;UF;CÓDIGO MUNICÍPIO SIAFI;NOME MUNICÍPIO;CPF;NIS;NOME;VALOR PARCELA"
     files = spark.createDataFrame(
-        [(i, f"bolsa_familia/2019/20190{i}_x.zip", "a.csv", header) for i in (1, 2)],
-        "file_id long, path string, member string, header string")
+        [(i, f"bolsa_familia/2019/20190{i}_x.zip", "a.csv", header, 9, dt.datetime(2019, 5, 1)) for i in (1, 2)],
+        "file_id long, path string, member string, header string, archive_bytes long, modified_at timestamp")
     # Made-up payments.
     lines = spark.createDataFrame([(i, 1, "201901;201901;SP;0001;X;***;123;A;10,00") for i in (1, 2)],
                                   "file_id long, line_no int, line string")
@@ -66,3 +67,27 @@ def test_reloaded_file_without_rows_loses_its_old_ones(spark, scratch):
     again = Context(spark, "", K.Lake(scratch), "run-2")
     load_benefit_files(again, files.where("file_id = 1"), lines.where("file_id = 2"))
     assert held() == [2]
+
+
+def test_redelivery_reports_only_what_changed(spark, scratch):
+    header = "MÊS REFERÊNCIA;MÊS COMPETÊNCIA;UF;CÓDIGO MUNICÍPIO SIAFI;NOME MUNICÍPIO;CPF;NIS;NOME;VALOR PARCELA"
+    files = spark.createDataFrame(
+        [(i, f"bolsa_familia/2019/20190{i}_x.zip", "a.csv", header, 9, dt.datetime(2019, 5, 1)) for i in (1, 2)],
+        "file_id long, path string, member string, header string, archive_bytes long, modified_at timestamp")
+
+    def lines(*rows):
+        # Made-up payments: file, line number, municipality and amount.
+        return spark.createDataFrame([(f, n, f"201901;201901;SP;{town};X;***;123;A;{amount}") for f, n, town, amount in rows],
+                                     "file_id long, line_no int, line string")
+
+    lake = K.Lake(scratch)
+    load_benefit_files(Context(spark, "", lake, "run-1"), files,
+                       lines((1, 1, "01", "10,00"), (1, 2, "02", "5,00"), (1, 3, "03", "1,00"), (2, 1, "01", "7,00")))
+    newer = lines((1, 1, "01", "10,00"), (1, 2, "02", "6,00"), (1, 3, "04", "1,00"))
+    again = files.where("file_id = 1")
+    got = {r.cod_municipio_siafi: (r.status, r.valor_antes, r.valor_depois, r.qtd_antes, r.qtd_depois)
+           for r in load_redelivery(spark, lake, again, newer).collect()}
+    assert got == {"02": ("changed", 5.0, 6.0, 1, 1), "03": ("removed", 1.0, None, 1, None),
+                   "04": ("added", None, 1.0, None, 1)}
+    assert load_redelivery(spark, lake, again, newer).count() == 0
+    assert {r.file_id for r in K.read_by_file(spark, lake.table("gold", "gold_benefits"), GOLD_BENEFITS_SCHEMA).collect()} == {1, 2}
