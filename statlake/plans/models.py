@@ -11,6 +11,8 @@ neither grow their plans nor depend on executors that may be lost.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6)
     quarterly factors, estimates the trend with a centred 2x4 moving
     average, takes the mean ratio of rate to trend per quarter as the new
     factors (normalised to average 1 per state), and stops when no factor
-    moves by more than ``tol``.
+    moves by more than ``tol``.  ``estabilizou`` is false where that did not
+    happen within ``max_iter`` passes.
     """
     checkpoint_dir(unemp.sparkSession)
     base = (unemp.groupBy("cod_uf", "ano", "trimestre")
@@ -43,7 +46,7 @@ def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6)
     factors = (base.select("cod_uf", "trimestre").distinct()
                    .withColumn("fator", F.lit(1.0)).checkpoint())
     w = Window.partitionBy("cod_uf").orderBy("t").rangeBetween(-2, 2)
-    iterations = 0
+    iterations, change = 0, float("inf")
     for iterations in range(1, max_iter + 1):
         adj = base.join(factors, ["cod_uf", "trimestre"]).withColumn(
             "adj", F.col("taxa_desemprego") / F.col("fator"))
@@ -70,7 +73,7 @@ def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6)
     return out.select("cod_uf", "ano", "trimestre", "taxa_desemprego",
                       F.col("fator").alias("fator_sazonal"),
                       (F.col("taxa_desemprego") / F.col("fator")).alias("taxa_dessazonalizada"),
-                      F.lit(iterations).alias("iteracoes"))
+                      F.lit(iterations).alias("iteracoes"), F.lit(change < tol).alias("estabilizou"))
 
 
 # ---------------------------------------------------------------------------
@@ -80,14 +83,15 @@ SHARES = ("share_agro", "share_industria", "share_servicos", "share_publico")
 SECTOR_NAMES = ("agro", "industria", "servicos", "publico")
 
 
-def sector_clusters(shares: DataFrame, max_iter: int = 30, tol: float = 1e-9) -> DataFrame:
+def sector_clusters(shares: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Group municipalities by their mean sector shares with k-means.
 
     Centroids start at the four single-sector profiles, so each cluster is
     named by its dominant sector.  Each iteration assigns every municipality
     to its nearest centroid (centroids are literals in the expression, no
     join) and recomputes centroids with one aggregation; at most four rows
-    of four numbers reach the driver per iteration.
+    of four numbers reach the driver per iteration.  Every move brings the
+    municipalities closer to their centroids, so the loop settles.
     """
     checkpoint_dir(shares.sparkSession)
     feats = (shares.groupBy("cod_municipio_ibge", "uf")
@@ -102,8 +106,7 @@ def sector_clusters(shares: DataFrame, max_iter: int = 30, tol: float = 1e-9) ->
         return df.withColumn("cluster", best.cast("int")).withColumn(
             "distancia", F.sqrt(F.array_min(dist)))
 
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
+    for iterations in count(1):
         rows = (assign(feats, centroids).groupBy("cluster")
                 .agg(*[F.avg(c).alias(c) for c in SHARES]).collect())
         new = [list(c) for c in centroids]
@@ -145,43 +148,43 @@ def price_relatives(inflation: DataFrame) -> DataFrame:
         "data_ref", "idx", "to_base", "base")
 
 
-def spending_forecast(state_month: DataFrame, inflation: DataFrame, horizon: int = 12,
-                      window_months: int = 36) -> DataFrame:
+def spending_forecast(state_month: DataFrame, inflation: DataFrame, horizon: int = 12) -> DataFrame:
     """Next ``horizon`` months of benefit spending per state.
 
     Monthly totals are moved to prices of the latest inflation month; per
-    state a least-squares trend is fitted over its last ``window_months``
-    months with a value and projected past the state's last month (never
-    below zero); projections are converted to the prices of each target
-    month with the published index, continued past the last published month
-    by the AR(1) inflation forecast.
+    state a least-squares trend is fitted over all its months with a value
+    and projected past the last month paid (never below zero); projections
+    are converted to the prices of each target month.  Past the last published
+    month the AR(1) inflation forecast continues the price index, for payments
+    as for projections.  Only months before a gap in the published index have
+    no price and take no part.
     """
+    checkpoint_dir(state_month.sparkSession)
+    nominal = (state_month.filter(F.col("referencia_data").isNotNull() & F.col("uf").isNotNull()
+                                  & F.col("valor_pago").isNotNull())
+                          .withColumn("t", month_index(F.col("referencia_data"))).checkpoint())
     rel = price_relatives(inflation)
-    nominal = state_month.filter(F.col("referencia_data").isNotNull() & F.col("uf").isNotNull()
-                                 & F.col("valor_pago").isNotNull())
-    d = (nominal.join(rel, nominal["referencia_data"] == rel["data_ref"])
-                .select("uf", "referencia_data", "base",
-                        (F.col("valor_pago") * F.col("to_base")).alias("valor_real"),
-                        month_index(F.col("referencia_data")).alias("t")))
-    last = d.groupBy("uf").agg(F.max("t").alias("t_last"), F.max("referencia_data").alias("d_last"))
-    win = d.join(last, "uf").filter(F.col("t") > F.col("t_last") - window_months)
-    fit = win.groupBy("uf", "t_last", "d_last").agg(
+    paid_past_index = (nominal.agg(F.max("t")).first()[0] or 0) - (rel.agg(F.max("idx")).first()[0] or 0)
+    # Price of each month relative to the base month.
+    fc = S.inflation_ar_forecast(inflation, horizon=horizon + max(0, paid_past_index))
+    wf = Window.orderBy("horizonte").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = fc.select(F.col("data_ref").alias("referencia_data"),
+                      F.product(1 + F.col("previsao") / 100).over(wf).alias("rel"))
+    prices = rel.select(F.col("data_ref").alias("referencia_data"), (1 / F.col("to_base")).alias("rel")).unionByName(ahead)
+
+    d = nominal.join(prices, "referencia_data").withColumn("valor_real", F.col("valor_pago") / F.col("rel"))
+    fit = d.groupBy("uf").agg(
+        F.max("t").alias("t_last"), F.max("referencia_data").alias("d_last"),
         F.count(F.lit(1)).alias("meses_usados"), F.avg("t").alias("mt"), F.avg("valor_real").alias("my"),
-        F.covar_pop("t", "valor_real").alias("cty"), F.var_pop("t").alias("vt"),
-        F.first("base").alias("base"))
+        F.covar_pop("t", "valor_real").alias("cty"), F.var_pop("t").alias("vt"))
     fit = (fit.withColumn("b", F.when(F.col("vt") > 0, F.col("cty") / F.col("vt")).otherwise(0.0))
               .withColumn("a", F.col("my") - F.col("b") * F.col("mt")))
     fut = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     fut = fut.withColumn("referencia_data", F.add_months("d_last", F.col("h"))).withColumn(
         "valor_real_previsto",
         F.greatest(F.lit(0.0), F.col("a") + F.col("b") * (F.col("t_last") + F.col("h"))))
-    # Price of each target month relative to the base month.
-    known = rel.select(F.col("data_ref").alias("referencia_data"), (1 / F.col("to_base")).alias("rel"))
-    fc = S.inflation_ar_forecast(inflation, horizon=horizon + 24)
-    wf = Window.orderBy("horizonte").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = fc.select(F.col("data_ref").alias("referencia_data"),
-                      F.product(1 + F.col("previsao") / 100).over(wf).alias("rel"))
-    out = fut.join(known.unionByName(ahead), "referencia_data", "left")
+    base = F.broadcast(rel.agg(F.max("base").alias("base")).withColumn("_k", F.lit(0)))  # one row
+    out = fut.join(prices, "referencia_data", "left").withColumn("_k", F.lit(0)).join(base, "_k", "left")
     return out.select("uf", "referencia_data", "valor_real_previsto",
                       (F.col("valor_real_previsto") * F.col("rel")).alias("valor_nominal_previsto"),
                       "base", F.col("meses_usados").cast("int").alias("meses_usados"),

@@ -216,7 +216,8 @@ def debt_growth(debt: DataFrame) -> DataFrame:
 def inflation_ar_forecast(inflation: DataFrame, start: str = "2000-01-01",
                           horizon: int = 12) -> DataFrame:
     """Twelve-month-ahead forecast from a least-squares AR(1) fit
-    ``y = c + phi * x`` over consecutive months from ``start`` on."""
+    ``y = c + phi * x`` over consecutive months from ``start`` on; equal
+    values have no slope, and their mean is the forecast."""
     m = (inflation.filter(F.col("data_ref") >= F.lit(start).cast("date"))
                   .select("data_ref", F.col("valor_ipca").alias("v"),
                           month_index(F.col("data_ref")).alias("idx")))
@@ -230,9 +231,10 @@ def inflation_ar_forecast(inflation: DataFrame, start: str = "2000-01-01",
         F.count("x").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.max_by("last_v", "last_d").alias("last_v"), F.max("last_d").alias("last_d"))
-    phi = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / (
-        F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
-    fit = s.withColumn("phi", phi).withColumn("c", (F.col("sy") - F.col("phi") * F.col("sx")) / F.col("n"))
+    phi = F.try_divide(F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"),
+                       F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
+    fit = s.withColumn("phi", F.coalesce(phi, F.lit(0.0))).withColumn(
+        "c", F.try_divide(F.col("sy") - F.col("phi") * F.col("sx"), F.col("n")))
     h = fit.select("c", "phi", "last_v", "last_d",
                    F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizonte"))
     path = F.aggregate(F.sequence(F.lit(1), F.col("horizonte")), F.col("last_v"),

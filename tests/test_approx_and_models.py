@@ -3,6 +3,7 @@ direct numpy computations of the same definitions."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -121,3 +122,24 @@ def test_seasonal_factors_are_normalised(spark, data_root):
             assert abs(r.m - 1) < 0.05
     row = out.first()
     assert math.isclose(row.taxa_dessazonalizada * row.fator_sazonal, row.taxa_desemprego)
+
+
+def test_unsettled_adjustment_says_so(spark):
+    # Made-up rates with a strong season.
+    rows = [(11, 2015 + i // 4, i % 4 + 1, 5.0 + 3 * (i % 4)) for i in range(24)]
+    rates = spark.createDataFrame(rows, "cod_uf int, ano int, trimestre int, taxa_desemprego double")
+    assert M.seasonal_adjustment(rates, max_iter=1).first().estabilizou is False
+    assert M.seasonal_adjustment(rates).first().estabilizou is True
+
+
+def test_forecast_starts_after_the_last_payment_and_uses_all_history(spark):
+    # Steady prices and a made-up total growing by 10 a month, paid three months past the last inflation figure.
+    months = [dt.date(2015 + i // 12, i % 12 + 1, 1) for i in range(63)]
+    paid = spark.createDataFrame([("SP", m, 100.0 + 10 * i) for i, m in enumerate(months)],
+                                 "uf string, referencia_data date, valor_pago double")
+    inflation = spark.createDataFrame([(m, 0.0) for m in months[:60]], "data_ref date, valor_ipca double")
+    rows = M.spending_forecast(paid, inflation).orderBy("referencia_data").collect()
+    assert [r.referencia_data for r in rows][::11] == [dt.date(2020, 4, 1), dt.date(2021, 3, 1)]
+    assert rows[0].meses_usados == 63 and rows[0].base == dt.date(2019, 12, 1)
+    assert math.isclose(rows[0].valor_real_previsto, 730.0, rel_tol=1e-9)
+    assert math.isclose(rows[-1].valor_nominal_previsto, 840.0, rel_tol=1e-9)

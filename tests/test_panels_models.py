@@ -132,8 +132,7 @@ def test_spending_forecast_matches_numpy(spark, data_root):
             continue
         t = np.array([d.year * 12 + d.month - 1 for d in g.referencia_data])
         real = g.valor_pago.to_numpy() * np.array([to_base[d] for d in g.referencia_data])
-        keep = t > t.max() - 36
-        tt, yy = t[keep], real[keep]
+        tt, yy = t, real
         b = ((tt - tt.mean()) * (yy - yy.mean())).mean() / ((tt - tt.mean()) ** 2).mean() if len(tt) > 1 and tt.var() > 0 else 0.0
         a = yy.mean() - b * tt.mean()
         mine = got[got.uf == uf].sort_values("referencia_data")
