@@ -514,7 +514,7 @@ def late_landings(files: DataFrame, lines: DataFrame, max_days: int = 60) -> Dat
                  .withColumn("_secs", secs)
                  .filter(F.col("_secs") > max_days * 86400)
                  .withColumn("atraso_dias", F.floor(F.col("_secs") / 86400).cast("int")))
-    counts = _distinct_lines_per_file(lines)
+    counts = _distinct_lines_per_file(lines.join(late.select("file_id"), "file_id", "left_semi"))
     return (late.join(counts, "file_id", "left")
                 .select("file_id", "mes", "landed_at", "atraso_dias",
                         F.coalesce("linhas", F.lit(0)).cast("long").alias("linhas")))
