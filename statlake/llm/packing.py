@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,21 +36,40 @@ from statlake.llm.words import text_slices
 from statlake.session import checkpoint_dir
 
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+VOCABULARY_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+LONG_RUN = 100_000
 CAPACITY = 1024
 END_ID = 2
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
-def encoder(ranks_file: str | None = None):
-    """The byte-pair encoder of a rank file, by default the one in TOKENIZER_DIR."""
+def encoder(folder: str | None = None) -> Callable[[str], list[int]]:
+    """Gives a text's ids in the byte-pair vocabulary of a folder, by default TOKENIZER_DIR.
+
+    The vocabulary's own library knows all its tokens and takes any text.
+    tiktoken gives the same ids much faster, but reads added tokens such as
+    <|endoftext|> as ordinary text and fails on about a million white-space
+    characters in a row, so it gets only texts without either.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    with open(path, "rb") as lines:
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, VOCABULARY_FILE))
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+    long_run = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+    with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or len(text) >= LONG_RUN and long_run.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return plain.encode_ordinary(text)
+
+    return encode
 
 
 def piece_bounds(tokens: int, capacity: int) -> list[int]:
@@ -58,10 +78,10 @@ def piece_bounds(tokens: int, capacity: int) -> list[int]:
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID,
-                 ranks_file: str | None = None) -> DataFrame:
+                 folder: str | None = None) -> DataFrame:
     """One row per piece: its place in the document and a checksum of its ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encode = encoder(folder)
         for batch in text_slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -162,10 +182,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID,
-                   ranks_file: str | None = None) -> DataFrame:
+                   folder: str | None = None) -> DataFrame:
     """Every piece of every document with the sequence and offset it is packed at."""
     checkpoint_dir(docs.sparkSession)
-    return place_pieces(token_pieces(docs, capacity, end_id, ranks_file).checkpoint(), capacity)
+    return place_pieces(token_pieces(docs, capacity, end_id, folder).checkpoint(), capacity)
 
 
 def packed_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:

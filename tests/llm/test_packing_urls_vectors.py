@@ -36,6 +36,20 @@ def test_pieces_hold_all_tokens_and_fill_sequences(spark):
     assert packing.pack_documents(table(spark, [])).count() == 0
 
 
+def test_added_tokens_and_long_white_space_get_the_vocabularys_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts.
+    texts = ["one<|endoftext|>two <|endoftext|>", "a" + " " * 1_200_000 + "b", "a" + "\n" * 1_200_000]
+    rows = [(i, text, None, None, None, None, None) for i, text in enumerate(texts)]
+    found = packing.token_pieces(table(spark, rows), capacity=1 << 21).collect()
+    want = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert 50256 in want[0]
+    assert sorted((r.doc_id, r.length, r.ids_crc32) for r in found) == [
+        (i, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, ids in enumerate(want)]
+
+
 def test_smallest_piece_gives_way_to_two(spark):
     left = np.zeros(11, np.int64)
     left[[7, 2, 1]] = [1, 1, 0]
