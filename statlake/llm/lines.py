@@ -2,7 +2,9 @@
 
 Of lines that are equal, or that differ by one word replaced, added or left
 out, the earliest stays: the one in the document of the smallest id, then the
-one further up.  Every line is judged on the input, so a line goes if an
+one further up.  Lines under ``least_words`` words, and so text written without
+spaces, may differ by one character instead of one word.  How much white space
+stands between words, or around a line, makes no difference.  Every line is judged on the input, so a line goes if an
 earlier line is that near, whether or not that one stays itself.
 
 Near lines are found in a deletion neighbourhood: two lines within one edit
@@ -16,9 +18,11 @@ one half of a line and leaves the rest untouched: only lines that share such a
 rest with another line go on.  The same is then asked of eighths, and only
 words in the eighths that are left get variants.
 
-Lines under ``least_chars`` characters say too little and are left alone.
-Lines under ``least_words`` words go only if they are equal.  Null texts stay
-null.  A null id counts as larger than any other.  Repeated rows lose the same
+In short lines, characters take the place of words in all of this.
+
+Lines under ``least_chars`` characters go only if they are equal: one character
+more or less makes them another line.  Blank lines part paragraphs and stay.
+Null texts stay null.  A null id counts as larger than any other.  Repeated rows lose the same
 lines, and are not compared with each other.
 """
 
@@ -33,7 +37,7 @@ LEAST_CHARS = 15
 LEAST_WORDS = 8
 PARTS = 8
 BROADCAST_BYTES = 32 << 20
-SPACES = r"[\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09\x0B-\x0D]+"
 NO_ID = (1 << 63) - 1
 
 
@@ -42,14 +46,27 @@ def measured(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
+def even_spaces(text: str) -> Column:
+    """The text with one space between words and none around lines; most texts are so already."""
+    uneven = F.col(text).startswith(" ") | F.col(text).endswith(" ")
+    for spaces in ("  ", " \n", "\n ", "\t", "\v", "\f", "\r"):
+        uneven |= F.col(text).contains(spaces)
+    evened = F.regexp_replace(F.regexp_replace(text, SPACES, " "), " ?\n ?", "\n")
+    return F.when(uneven, F.trim(evened)).otherwise(F.col(text))
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
-    """(at, hash, line): every line with its place, which orders all lines."""
-    lines = docs.select("_doc", "_row", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
-    return lines.select(F.struct("_doc", "_row", "_line").alias("at"), F.xxhash64("line").alias("hash"), "line")
+    """(at, hash, line): every line but blank ones with its place, which orders all lines."""
+    lines = docs.select("_doc", "_row", F.posexplode(F.split(even_spaces("text"), "\n")).alias("_line", "line"))
+    return lines.where("line != ''").select(
+        F.struct("_doc", "_row", "_line").alias("at"), F.xxhash64("line").alias("hash"), "line")
 
 
-def line_words(line: str = "line") -> Column:
-    return F.filter(F.split(line, SPACES), lambda word: word != "")
+def with_words(lines: DataFrame, least_words: int) -> DataFrame:
+    """Add ``words``, which are single characters where ``by_words`` is false."""
+    words = F.split("line", " ")
+    return lines.withColumn("by_words", F.size(words) >= least_words).withColumn(
+        "words", F.when(F.col("by_words"), words).otherwise(F.split("line", "")))
 
 
 def without(start: Column, end: Column) -> Column:
@@ -70,7 +87,7 @@ def part_keys(parts: int) -> Column:
 
         def part(j: Column) -> Column:
             start, end = F.floor(j * length / parts).cast("int"), F.floor((j + 1) * length / parts).cast("int") + longer
-            return F.struct(F.xxhash64(length, j, without(start, end)).alias("key"),
+            return F.struct(F.xxhash64("by_words", length, j, without(start, end)).alias("key"),
                             F.lit(bool(longer)).alias("longer"), start.alias("start"), end.alias("end"))
 
         return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
@@ -95,23 +112,22 @@ def one_edit_apart(a: str, b: str) -> Column:
     return (differ == 0) | (rest(a, 1) == rest(b, 1)) | (rest(a, 1) == rest(b, 0)) | (rest(a, 0) == rest(b, 1))
 
 
-def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def near_lines(lines: DataFrame, distinct: DataFrame, least_words: int) -> DataFrame:
     """(hash, until): lines with an earlier line one edit away, and the place of the earliest."""
     halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("key"))
     candidates = sharing(halves).select("hash").distinct().checkpoint()
-    known = (lines.join(measured(candidates, 40), "hash").groupBy("hash")
-             .agg(F.min("at").alias("first"), F.min("line").alias("line"))
-             .select("hash", "first", line_words().alias("words")).checkpoint())
+    known = with_words(lines.join(measured(candidates, 40), "hash").groupBy("hash")
+                       .agg(F.min("at").alias("first"), F.min("line").alias("line")), least_words).drop("line").checkpoint()
     parts = sharing(known.select("hash", F.explode(part_keys(PARTS)).alias("part")).select("hash", "part.*"))
 
     # A line without one word meets lines that lack a word at the same place,
     # which are one replacement away, and whole lines that are a word shorter.
     def variant(i: Column) -> Column:
         text = without(i, i + 1)
-        return F.when(F.col("longer"), F.struct(F.xxhash64(text).alias("key"), F.lit("lacking").alias("side"))).otherwise(
-            F.struct(F.xxhash64(text, i).alias("key"), F.lit("replaced").alias("side")))
+        return F.when(F.col("longer"), F.struct(F.xxhash64("by_words", text).alias("key"), F.lit("lacking").alias("side"))).otherwise(
+            F.struct(F.xxhash64("by_words", text, i).alias("key"), F.lit("replaced").alias("side")))
 
-    whole = F.struct(F.xxhash64(F.array_join("words", " ")).alias("key"), F.lit("whole").alias("side"))
+    whole = F.struct(F.xxhash64("by_words", F.array_join("words", " ")).alias("key"), F.lit("whole").alias("side"))
     places = F.when(F.col("end") > F.col("start"), F.sequence("start", F.col("end") - 1)).otherwise(F.array().cast("array<int>"))
     sides = (parts.drop("key").join(known, "hash")
              .select("hash", "first", F.explode(F.concat(F.array(whole), F.transform(places, variant))).alias("s"))
@@ -137,14 +153,13 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least
     checkpoint_dir(docs.sparkSession)
     keyed = docs.drop("n_lines", "n_removed").withColumns({
         "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_row": F.xxhash64("doc_id", "text")})
-    lines = text_lines(keyed).where(F.length("line") >= least_chars)
-    count = F.size("words")
-    distinct = (lines.withColumn("words", line_words())
-                .withColumn("halves", F.when(count >= least_words, F.transform(part_keys(2), lambda part: part["key"])))
+    lines = text_lines(keyed)
+    distinct = (with_words(lines, least_words)
+                .withColumn("halves", F.when(F.length("line") >= least_chars, F.transform(part_keys(2), lambda part: part["key"])))
                 .groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("copies"),
                                      F.min("halves").alias("halves")).checkpoint())
     limits = (distinct.where("copies > 1").select("hash", F.col("first").alias("until"))
-              .union(near_lines(lines, distinct)).groupBy("hash").agg(F.min("until").alias("until")).checkpoint())
+              .union(near_lines(lines, distinct, least_words)).groupBy("hash").agg(F.min("until").alias("until")).checkpoint())
     removed = (lines.select("at", "hash").join(measured(limits, 80), "hash").where("at > until")
                .groupBy("at._doc", "at._row").agg(F.collect_set("at._line").alias("_removed")).checkpoint())
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))

@@ -79,15 +79,26 @@ def one_word_apart(a, b):
 
 
 def test_repeated_lines_go(spark):
-    rows = [(r[0], r[1]) for r in documents()]
-    all_lines = {(order(doc), k, line) for doc, text in rows for k, line in enumerate((text or "").split("\n"))
-                 if len(line) >= lines.LEAST_CHARS}
+    rows, first = [(r[0], r[1]) for r in documents()], {}
+    for doc, text in rows:
+        for k, line in enumerate((text or "").split("\n")):
+            even = " ".join(line.split())
+            first[even] = min(first.get(even, (LAST, 0)), (order(doc), k))
+    kinds = {}
+    for line in first:
+        words = line.split()
+        by_words = len(words) >= lines.LEAST_WORDS
+        if len(line) >= lines.LEAST_CHARS:
+            parts = words if by_words else line
+            kinds.setdefault((by_words, len(parts)), []).append((parts, line))
+    until = dict(first)
+    for (by_words, size), some in kinds.items():
+        others = [x for n in (size - 1, size, size + 1) for x in kinds.get((by_words, n), [])]
+        for parts, line in some:
+            until[line] = min(first[other] for near, other in others if one_word_apart(parts, near))
 
     def stays(doc, k, line):
-        words = line.split()
-        return len(line) < lines.LEAST_CHARS or not any(
-            (d, j) < (order(doc), k) and (other == line or min(len(words), len(other.split())) >= lines.LEAST_WORDS
-                                         and one_word_apart(words, other.split())) for d, j, other in all_lines)
+        return not line.strip() or (order(doc), k) <= until[" ".join(line.split())]
 
     want = Counter((doc, text if text is None else "\n".join(
         line for k, line in enumerate(text.split("\n")) if stays(doc, k, line))) for doc, text in rows)
@@ -95,6 +106,16 @@ def test_repeated_lines_go(spark):
     assert Counter((r.doc_id, r.text) for r in found.collect()) == want
 
 
+def test_short_and_unspaced_lines_go_too(spark):
+    # Made-up lines; each second one repeats the first, or does not.
+    repeats = [("Read more", "Read more"), ("Home", " Home\r"), ("The anhely eran.", "The, anhely eran."),
+               ("two spaces  in here", "two spaces in here"), ("春眠不覚暁処処聞啼鳥夜来風雨声花落知多少", "春眠不覚暁処処聞啼鳥夜来風雨声花落知多小")]
+    others = [("Page 1", "Page 2"), ("", ""), ("abcdefghijklmnop", "a b c d e f g h i j k l m n o p")]
+    rows = [(doc, "\n".join(pair[doc] for pair in repeats + others), None, None, None, None, None) for doc in (0, 1)]
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(table(spark, rows)).collect()}
+    assert found == {0: rows[0][1], 1: "\n".join(pair[1] for pair in others)}
+
+
 def test_near_duplicates_form_groups(spark):
     rows = [(r[0], split(r[1], lower=True)) for r in documents()]
     sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set()) for _, w in rows]
