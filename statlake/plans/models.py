@@ -28,15 +28,20 @@ from statlake.sources.tables import API_PAYLOADS, LANDED_FILES, read_table
 # ---------------------------------------------------------------------------
 # Seasonal adjustment
 
-def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6) -> DataFrame:
+PATIENCE = 10
+
+
+def seasonal_adjustment(unemp: DataFrame, max_iter: int | None = None, tol: float = 1e-6) -> DataFrame:
     """Multiplicative seasonal adjustment per state by repeated filtering.
 
     Start from neutral factors; each pass divides the rate by the current
     quarterly factors, estimates the trend with a centred 2x4 moving
     average, takes the mean ratio of rate to trend per quarter as the new
     factors (normalised to average 1 per state), and stops when no factor
-    moves by more than ``tol``.  ``estabilizou`` is false where that did not
-    happen within ``max_iter`` passes.
+    moves by more than ``tol``.  If the largest move has not become smaller
+    for ``PATIENCE`` passes, the factors will not settle, which is an error.
+    Only a caller who sets ``max_iter`` gets factors that still move;
+    ``estabilizou`` is then false.
     """
     checkpoint_dir(unemp.sparkSession)
     base = (unemp.groupBy("cod_uf", "ano", "trimestre")
@@ -46,8 +51,8 @@ def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6)
     factors = (base.select("cod_uf", "trimestre").distinct()
                    .withColumn("fator", F.lit(1.0)).checkpoint())
     w = Window.partitionBy("cod_uf").orderBy("t").rangeBetween(-2, 2)
-    iterations, change = 0, float("inf")
-    for iterations in range(1, max_iter + 1):
+    least, least_at = float("inf"), 0
+    for iterations in count(1):
         adj = base.join(factors, ["cod_uf", "trimestre"]).withColumn(
             "adj", F.col("taxa_desemprego") / F.col("fator"))
         # 2x4 weights: 1/2 for the two outer quarters, 1 for the inner three, over 4.
@@ -67,8 +72,13 @@ def seasonal_adjustment(unemp: DataFrame, max_iter: int = 25, tol: float = 1e-6)
                       .checkpoint())
         change = new.agg(F.max(F.abs(F.col("fator") - F.col("fator_antigo")))).first()[0] or 0.0
         factors = new.select("cod_uf", "trimestre", "fator")
-        if change < tol:
+        if change < tol or iterations == max_iter:
             break
+        if change < least:
+            least, least_at = change, iterations
+        elif iterations - least_at >= PATIENCE:
+            raise ValueError(f"seasonal factors do not settle: after {iterations} passes they still move by "
+                             f"{change:.3g}, and by no less than {least:.3g} before")
     out = base.join(factors, ["cod_uf", "trimestre"])
     return out.select("cod_uf", "ano", "trimestre", "taxa_desemprego",
                       F.col("fator").alias("fator_sazonal"),

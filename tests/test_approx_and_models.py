@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from statlake.plans import benefits as B
@@ -132,6 +133,21 @@ def test_unsettled_adjustment_says_so(spark):
     assert M.seasonal_adjustment(rates).first().estabilizou is True
 
 
+def test_slow_factors_are_followed_until_they_settle(spark):
+    # Made-up rates whose factors need 27 passes.
+    rows = [(11, 2015 + i // 4, i % 4 + 1, rate) for i, rate in enumerate([1.0, 90.0, 1.0, 3.0, 8.0, 1.0, 5.0])]
+    rates = spark.createDataFrame(rows, "cod_uf int, ano int, trimestre int, taxa_desemprego double")
+    found = M.seasonal_adjustment(rates).first()
+    assert found.estabilizou and found.iteracoes == 27
+
+
+def test_factors_that_stop_getting_closer_are_an_error(spark):
+    rows = [(11, 2015 + i // 4, i % 4 + 1, 5.0 + 3 * (i % 4)) for i in range(24)]
+    rates = spark.createDataFrame(rows, "cod_uf int, ano int, trimestre int, taxa_desemprego double")
+    with pytest.raises(ValueError, match="do not settle"):
+        M.seasonal_adjustment(rates, tol=0.0)
+
+
 def test_forecast_starts_after_the_last_payment_and_uses_all_history(spark):
     # Steady prices and a made-up total growing by 10 a month, paid three months past the last inflation figure.
     months = [dt.date(2015 + i // 12, i % 12 + 1, 1) for i in range(63)]
