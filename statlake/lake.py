@@ -114,9 +114,11 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
     """Replace the partitions of the batches present in ``df``, and of those
     in ``files``, only.
 
-    Every batch of ``files`` gets a placeholder, a row with nothing but the
-    batch, so that its earlier rows go even if ``df`` has none for it;
-    :func:`read_by_file` leaves placeholders out.
+    Every batch of ``files`` gets a placeholder, a row with none of the
+    table's columns but the batch, so that its earlier rows go even if ``df``
+    has none for it; :func:`read_by_file` leaves placeholders out.  Further
+    columns of ``files`` are kept in the placeholder, and so are committed
+    together with the batch's rows (see :func:`loaded_versions`).
 
     Rows are hash-partitioned on the batch column plus, with ``chunk_col``,
     the chunk ``chunk_col div chunk_rows``: a very large file is written by
@@ -130,7 +132,7 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
     written = Observation(f"written_{new_run_id()}")
     df = df.withColumn("_held", F.lit(True))
     if files is not None:
-        df = df.unionByName(files.select(partition_col).distinct(), allowMissingColumns=True)
+        df = df.unionByName(files.dropDuplicates([partition_col]), allowMissingColumns=True)
     df = df.repartition(*keys).observe(written, F.count("_held").alias("rows")).drop("_held")
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -139,6 +141,29 @@ def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None
     return int(written.get["rows"])
 
 
+VERSION = "struct<path: string, archive_bytes: bigint, modified_at: timestamp, ingested_at: timestamp>"
+
+
+def file_versions(files: DataFrame, size: str = "archive_bytes") -> DataFrame:
+    """Each file's id and, for its placeholder, the version now being loaded."""
+    version = F.struct("path", F.col(size).alias("archive_bytes"), "modified_at",
+                       F.current_timestamp().alias("ingested_at"))
+    return files.select("file_id", version.cast(VERSION).alias("_version"))
+
+
+def loaded_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """Versions of files whose rows a file-partitioned table holds.
+
+    A version is part of the partition that it describes: it is listed as soon
+    as the file's rows can be read, and never before.
+    """
+    if exists(spark, table_path):
+        rows = spark.read.schema(f"_version {VERSION}").parquet(table_path)
+    else:
+        rows = spark.createDataFrame([], f"_version {VERSION}")
+    return rows.where("_version IS NOT NULL").select("_version.*")
+
+
 def holds_data(schema: StructType) -> str:
     """SQL condition that leaves out the placeholders of a file-partitioned table."""
     columns = ", ".join(f"CAST({name} AS STRING)" for name in schema.fieldNames() if name != "file_id")

@@ -5,15 +5,13 @@ Input is one row per landed payment file (``payment_files``, with its raw
 header line) and one row per data line (``payment_lines``).  Each file's
 header is resolved on executors (see :mod:`statlake.operators.headers`);
 lines are joined to their file's column indexes and split with native
-expressions.  The join lets adaptive execution pick a broadcast of the file
-side at run time when it is measured small, and otherwise a sort-merge join
-whose skewed partitions (one file may hold a large share of all lines) are
-split by the skew-join rule.
-
-Repeated copies of a line (same file_id and line_no) are removed with one
-shuffle on ``(file_id, line_no)``, which spreads evenly whatever the size of
-a file or municipality; every aggregate after it is partial (map-side)
-before its own shuffle.
+expressions.  The file side is broadcast while there are few files.  Beyond
+that, lines meet their file by chunks of it, so that a file holding a large
+share of all lines is spread over many tasks.
+
+Repeated copies of a line (same file_id and line_no) are removed in the same
+shuffle; every aggregate after it is partial (map-side) before its own
+shuffle.
 """
 
 from __future__ import annotations
@@ -118,34 +116,45 @@ def _file_columns(files: DataFrame, accepted_only: bool = True) -> DataFrame:
                       *[F.col(f"idx_{t}") for t in BENEFIT_TARGETS])
 
 
-def line_copies(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)`` with the number of copies landed.
+# A file's resolved columns take some 300 bytes: up to 15 MB are broadcast.
+MOST_FILES_BROADCAST = 50_000
+LINES_PER_CHUNK = 1_000_000
 
-    Repeated rows under one key are exact copies, so grouping on the three
-    columns removes them.  This shuffle on the line key spreads evenly
-    however large a file or municipality is, and the parsing that follows it
-    runs at full parallelism even when the input arrives in few splits.
-    """
-    return lines.groupBy("file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
 
+def lines_with_columns(lines: DataFrame, columns: DataFrame, copies: bool = False) -> DataFrame:
+    """Distinct lines with what ``columns`` (one row per ``file_id``) says of their file.
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``: a hash distinct over the three
-    columns, shuffled on the line key (see :func:`line_copies`)."""
-    return lines.select("file_id", "line_no", "line").distinct()
+    Repeated rows under one ``(file_id, line_no)`` are exact copies, so
+    grouping on all columns removes them; ``copies`` counts them.  Few files
+    are broadcast.  Otherwise lines are shuffled once, by file and chunk of
+    :data:`LINES_PER_CHUNK` lines, for both the grouping and the join, and each
+    file's row is repeated for its chunks.
+    """
+    lines, keys = lines.select("file_id", "line_no", "line"), ["file_id"]
+    if columns.select("file_id").limit(MOST_FILES_BROADCAST + 1).count() <= MOST_FILES_BROADCAST:
+        columns = F.broadcast(columns)
+    else:
+        keys.append("_chunk")
+        lines = lines.withColumn("_chunk", F.floor(F.col("line_no") / LINES_PER_CHUNK))
+        columns = columns.join(lines.select(*keys).distinct(), "file_id")
+        lines = lines.repartition(*keys)
+    if copies:
+        lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    else:
+        lines = lines.distinct()
+    return lines.join(columns, keys).drop("_chunk")
 
 
 def parsed_lines(files: DataFrame, lines: DataFrame, accepted_only: bool = True,
-                 keep_line: bool = False) -> DataFrame:
+                 keep_line: bool = False, copies: bool = False) -> DataFrame:
     """Lines split into the benefit fields of their file's layout, one row per
     distinct ``(file_id, line_no)``.
 
     Adds ``valor_texto`` (the raw amount field) and ``n_line_fields`` for
-    quality reports.
+    quality reports, and on request the line and its number of copies.
     """
-    cols = _file_columns(files, accepted_only)
     # The split is its own projection so it runs once per line, not per field.
-    joined = (distinct_lines(lines).join(cols, "file_id")
+    joined = (lines_with_columns(lines, _file_columns(files, accepted_only), copies)
               .withColumn("_f", split_fields(F.col("line"))))
     f = F.col("_f")
     select = [
@@ -158,8 +167,7 @@ def parsed_lines(files: DataFrame, lines: DataFrame, accepted_only: bool = True,
         field_at(f, F.col("idx_valor")).alias("valor_texto"),
         field_at(f, F.col("idx_mes_ref")).alias("mes_ref"),
     ]
-    if keep_line:
-        select.append("line")
+    select += ["line"] * keep_line + ["copies"] * copies
     return (joined.select(*select)
             .withColumn("valor", parse_decimal_comma(F.col("valor_texto")))
             .withColumn("referencia_data", month_code_to_date(F.col("mes_ref"))))
@@ -182,6 +190,20 @@ def gold_benefits(silver: DataFrame) -> DataFrame:
                   .select(*GOLD_COLUMNS))
 
 
+def partial_totals(silver: DataFrame) -> DataFrame:
+    """Gold totals of some of a file's lines, to be merged with those of others."""
+    return silver.groupBy(*GOLD_KEY).agg(F.sum(F.col("valor").try_cast("decimal(38,6)")).alias("soma"),
+                                         F.count("nis").alias("linhas_com_nis"))
+
+
+def merged_totals(partials: DataFrame) -> DataFrame:
+    """Gold rows from partial totals; equal to :func:`gold_benefits` over all their lines."""
+    return (partials.groupBy(*GOLD_KEY)
+                    .agg(F.sum("soma").cast("double").alias("valor_pago"),
+                         F.sum("linhas_com_nis").cast("long").alias("quantidade_beneficiarios"))
+                    .select(*GOLD_COLUMNS))
+
+
 # ---------------------------------------------------------------------------
 # Reports over silver
 
@@ -213,24 +235,21 @@ def _paid(silver: DataFrame) -> DataFrame:
 def beneficiary_churn(silver: DataFrame) -> DataFrame:
     """Ids entering (first paid month) and leaving (last paid month) the
     rolls, and ids paid, for every month of the covered calendar."""
-    paid = _paid(silver).select("nis", "referencia_data")
-    per_id = paid.groupBy("nis").agg(F.min("referencia_data").alias("first"),
-                                     F.max("referencia_data").alias("last"))
-    entradas = per_id.groupBy(F.col("first").alias("referencia_data")).agg(
-        F.count(F.lit(1)).alias("entradas"))
-    saidas = per_id.groupBy(F.col("last").alias("referencia_data")).agg(
-        F.count(F.lit(1)).alias("saidas"))
-    ativos = paid.groupBy("referencia_data").agg(F.count_distinct("nis").alias("ativos"))
-    calendar = (ativos.agg(F.min("referencia_data").alias("lo"), F.max("referencia_data").alias("hi"))
-                .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))
-                        .alias("referencia_data")))
-    out = (calendar.join(entradas, "referencia_data", "left")
-                   .join(saidas, "referencia_data", "left")
-                   .join(ativos, "referencia_data", "left"))
-    return out.select("referencia_data",
-                      F.coalesce("entradas", F.lit(0)).cast("long").alias("entradas"),
-                      F.coalesce("saidas", F.lit(0)).cast("long").alias("saidas"),
-                      F.coalesce("ativos", F.lit(0)).cast("long").alias("ativos"))
+    # An id's months are at most those of the calendar, as are all rows after them.
+    per_id = _paid(silver).groupBy("nis").agg(F.collect_set("referencia_data").alias("months"))
+    counts = (per_id.select(F.explode("months").alias("mes"), F.array_min("months").alias("first"),
+                            F.array_max("months").alias("last"))
+                    .groupBy("mes").agg(F.count_if(F.col("mes") == F.col("first")).alias("entradas"),
+                                        F.count_if(F.col("mes") == F.col("last")).alias("saidas"),
+                                        F.count(F.lit(1)).alias("ativos")))
+    months = counts.agg(F.min("mes").alias("lo"), F.max("mes").alias("hi"),
+                        F.map_from_entries(F.collect_list(F.struct("mes", F.struct(
+                            "entradas", "saidas", "ativos")))).alias("by_month"))
+    out = months.select("by_month", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))
+                        .alias("referencia_data"))
+    found = F.try_element_at("by_month", F.col("referencia_data"))
+    return out.select("referencia_data", *[F.coalesce(found[c], F.lit(0)).alias(c)
+                                           for c in ("entradas", "saidas", "ativos")])
 
 
 def beneficiary_spells(silver: DataFrame) -> DataFrame:
@@ -318,12 +337,12 @@ def programme_succession(files: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def repeated_payments(silver: DataFrame) -> DataFrame:
-    """Ids paid more than once for the same reference month."""
+    """Ids paid more than once for the same reference month; such sets are small."""
     return (_paid(silver).groupBy("nis", "referencia_data").agg(
                 F.count(F.lit(1)).alias("linhas"),
-                F.count_distinct("file_id").alias("arquivos"),
+                F.size(F.collect_set("file_id")).cast("long").alias("arquivos"),
                 money_sum(F.col("valor")).alias("valor_total"),
-                F.count_distinct("valor").alias("valores_distintos"))
+                F.size(F.collect_set("valor")).cast("long").alias("valores_distintos"))
             .filter(F.col("linhas") >= 2))
 
 
@@ -410,18 +429,14 @@ def benefit_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def payment_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: layout status, lines, repeats and lines lacking an id,
     amount or month (the last three for accepted files only)."""
-    copies = line_copies(lines)
-    per_file_lines = copies.groupBy("file_id").agg(
+    per_file = parsed_lines(files, lines, accepted_only=False, copies=True).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("copies") - 1).alias("repeated"))
-    parsed = parsed_lines(files, lines)
-    quality = parsed.groupBy("file_id").agg(
+        F.sum(F.col("copies") - 1).alias("repeated"),
         F.count_if(F.col("nis").isNull()).alias("no_id"),
         F.count_if(F.col("valor").isNull()).alias("bad_amount"),
         F.count_if(F.col("referencia_data").isNull()).alias("bad_month"))
-    status = benefit_files(files).select("file_id", "status")
     ok = F.col("status") == "ok"
-    out = status.join(per_file_lines, "file_id", "left").join(quality, "file_id", "left")
+    out = benefit_files(files).select("file_id", "status").join(per_file, "file_id", "left")
     return out.select(
         "file_id", "status",
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
@@ -430,16 +445,25 @@ def payment_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
           for c in ("no_id", "bad_amount", "bad_month")])
 
 
-def quarantine_bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of accepted files that cannot be read as a payment, with the
-    first failing check: field count, month, then amount."""
-    p = parsed_lines(files, lines, keep_line=True)
+def judged_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Silver lines with the ``reason`` why one cannot be read as a payment,
+    the first failing check of field count, month and amount, and then its
+    text, ``line``.  Both are null for good lines."""
     reason = (F.when(F.col("n_line_fields") != F.col("n_fields"), F.lit("field_count"))
                .when(F.col("referencia_data").isNull(), F.lit("bad_month"))
                .when(F.col("valor_texto").isNotNull() & F.col("valor").isNull(),
                      F.lit("bad_amount")))
-    return (p.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-             .select("file_id", "line_no", "reason", "line"))
+    return (parsed_lines(files, lines, keep_line=True).withColumn("reason", reason)
+            .select(*SILVER_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line")
+
+
+def quarantine_bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of accepted files that cannot be read as a payment."""
+    return quarantined(judged_lines(files, lines))
 
 
 def amount_text_dialects(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -468,7 +492,7 @@ def retroactive_payments(files: DataFrame, lines: DataFrame) -> DataFrame:
                        idx_of("COMPET").alias("idx_comp"), idx_of("REFER").alias("idx_ref"))
                .filter(F.col("idx_comp").isNotNull() & F.col("idx_ref").isNotNull()))
     f = F.col("_f")
-    per_line = (distinct_lines(lines).join(cols, "file_id")
+    per_line = (lines_with_columns(lines, cols)
                 .withColumn("_f", split_fields(F.col("line")))
                 .select(field_at(f, F.col("idx_comp")).alias("comp"),
                         field_at(f, F.col("idx_ref")).alias("ref"),

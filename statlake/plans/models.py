@@ -21,6 +21,7 @@ from statlake.plans import benefits as B
 from statlake.plans import landed as L
 from statlake.plans import series as S
 from statlake.plans import sidra as SD
+from statlake.plans.panels import price_relatives
 from statlake.session import checkpoint_dir
 from statlake.sources.tables import API_PAYLOADS, LANDED_FILES, read_table
 
@@ -136,28 +137,6 @@ def sector_clusters(shares: DataFrame, tol: float = 1e-9) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Benefit spending forecast
 
-def price_relatives(inflation: DataFrame) -> DataFrame:
-    """For each published month m: the factor that moves prices of m to the
-    base (latest) month, valid when every month after m up to the base is
-    published.  Unlike a chain from the first month, an old gap in the series
-    does not invalidate recent months.
-
-    The inflation series is one national monthly series of fixed size, so
-    the suffix product is a single ordered window.
-    """
-    m = (inflation.filter(F.col("data_ref").isNotNull())
-                  .select("data_ref", "valor_ipca", month_index(F.col("data_ref")).alias("idx")))
-    after = Window.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rel = (m.withColumn("to_base", F.coalesce(F.product(1 + F.col("valor_ipca") / 100).over(after),
-                                              F.lit(1.0)))
-            .withColumn("n_after", F.count(F.lit(1)).over(after))
-            .withColumn("base_idx", F.max("idx").over(everything))
-            .withColumn("base", F.max("data_ref").over(everything)))
-    return rel.filter(F.col("n_after") == F.col("base_idx") - F.col("idx")).select(
-        "data_ref", "idx", "to_base", "base")
-
-
 def spending_forecast(state_month: DataFrame, inflation: DataFrame, horizon: int = 12) -> DataFrame:
     """Next ``horizon`` months of benefit spending per state.
 

@@ -152,42 +152,43 @@ def indicator_correlations(panel: DataFrame) -> DataFrame:
         *keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r", "r_no_estado")
 
 
-def price_index(inflation: DataFrame) -> DataFrame:
-    """Cumulative price index per inflation month, whether it is unbroken
-    (no missing month since the first), and the latest month's index.
-
-    The inflation series is one national monthly series of fixed size, so the
-    running product is a single ordered window.
+def price_relatives(inflation: DataFrame) -> DataFrame:
+    """For each published month m: the factor that moves prices of m to the
+    base (latest) month, valid when every month after m up to the base is
+    published.  Unlike a chain from the first month, an old gap in the series
+    does not invalidate recent months.
+
+    The inflation series is one national monthly series of fixed size, so
+    the suffix product is a single ordered window.
     """
     m = (inflation.filter(F.col("data_ref").isNotNull())
                   .select("data_ref", "valor_ipca", month_index(F.col("data_ref")).alias("idx")))
-    w = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    idx = (m.withColumn("indice", F.product(1 + F.col("valor_ipca") / 100).over(w))
-            .withColumn("n", F.count(F.lit(1)).over(w))
-            .withColumn("first_idx", F.min("idx").over(everything))
-            .withColumn("unbroken", F.col("n") == F.col("idx") - F.col("first_idx") + 1))
-    base = (idx.withColumn("base", F.max("data_ref").over(everything))
-               .withColumn("base_indice", F.max_by("indice", "idx").over(everything)))
-    return base.select("data_ref", "indice", "unbroken", "base", "base_indice")
+    rel = (m.withColumn("to_base", F.coalesce(F.product(1 + F.col("valor_ipca") / 100).over(after),
+                                              F.lit(1.0)))
+            .withColumn("n_after", F.count(F.lit(1)).over(after))
+            .withColumn("base_idx", F.max("idx").over(everything))
+            .withColumn("base", F.max("data_ref").over(everything)))
+    return rel.filter(F.col("n_after") == F.col("base_idx") - F.col("idx")).select(
+        "data_ref", "idx", "to_base", "base")
 
 
 def benefits_real_terms(state_month: DataFrame, inflation: DataFrame) -> DataFrame:
-    """Monthly benefit totals per state at prices of the latest indexed month.
+    """Monthly benefit totals per state at prices of the latest inflation month.
 
-    ``valor_real`` is null when the month has no index or an earlier month of
-    the index is missing.
+    ``valor_real`` is null for months without inflation, and where a month
+    between them and the latest lacks it; older gaps do not matter.
     """
-    idx = price_index(inflation)
     nominal = state_month.filter(F.col("referencia_data").isNotNull()).select(
         "uf", "referencia_data", F.col("valor_pago").alias("valor_nominal"))
-    j = nominal.join(idx, nominal["referencia_data"] == idx["data_ref"], "left")
-    real = F.when(F.col("unbroken"), F.col("valor_nominal") * F.col("base_indice") / F.col("indice"))
-    rows = j.select("uf", "referencia_data", "valor_nominal", real.alias("valor_real"))
+    prices = price_relatives(inflation).select(F.col("data_ref").alias("referencia_data"), "to_base")
     # The base month is one value; attach it through a one-row broadcast side.
-    base = idx.agg(F.max("data_ref").alias("base")).withColumn("_k", F.lit(0))
-    return (rows.withColumn("_k", F.lit(0)).join(F.broadcast(base), "_k", "left")
-                .select("uf", "referencia_data", "valor_nominal", "valor_real", "base"))
+    base = inflation.agg(F.max("data_ref").alias("base")).withColumn("_k", F.lit(0))
+    return (nominal.join(prices, "referencia_data", "left").withColumn("_k", F.lit(0))
+                   .join(F.broadcast(base), "_k", "left")
+                   .select("uf", "referencia_data", "valor_nominal",
+                           (F.col("valor_nominal") * F.col("to_base")).alias("valor_real"), "base"))
 
 
 # ---------------------------------------------------------------------------

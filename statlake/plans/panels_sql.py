@@ -23,14 +23,11 @@ sm AS (SELECT uf, referencia_data, {_MONEY.format(x='valor')} AS v FROM silver
 g AS (SELECT data_ref, v AS x, year(data_ref) * 12 + month(data_ref) - 1 AS idx
       FROM typed WHERE v IS NOT NULL AND data_ref IS NOT NULL),
 ix AS (
-  SELECT data_ref, idx,
-         product(1 + x / 100) OVER (ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ind,
-         count(*) OVER (ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-           = idx - (SELECT min(idx) FROM g) + 1 AS ok
-  FROM g
-),
-b AS (SELECT data_ref AS base, ind AS bi FROM ix ORDER BY idx DESC LIMIT 1)
-SELECT sm.uf, sm.referencia_data, sm.v AS valor_nominal,
-       CASE WHEN ix.ok THEN sm.v * (SELECT bi FROM b) / ix.ind END AS valor_real,
-       (SELECT base FROM b) AS base
+  SELECT m.data_ref, coalesce(product(1 + l.x / 100), 1) AS factor
+  FROM g m LEFT JOIN g l ON l.idx > m.idx
+  GROUP BY m.data_ref, m.idx
+  HAVING count(l.idx) = (SELECT max(idx) FROM g) - m.idx
+)
+SELECT sm.uf, sm.referencia_data, sm.v AS valor_nominal, sm.v * ix.factor AS valor_real,
+       (SELECT max(data_ref) FROM g) AS base
 FROM sm LEFT JOIN ix ON ix.data_ref = sm.referencia_data"""

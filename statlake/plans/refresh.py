@@ -47,6 +47,10 @@ SILVER_BENEFITS_SCHEMA = StructType([
     StructField("valor", DoubleType()), StructField("mes_ref", StringType()),
     StructField("referencia_data", DateType())])
 
+# What silver holds beside its published columns: why a line is bad, and its text.
+JUDGED_BENEFITS_SCHEMA = StructType([*SILVER_BENEFITS_SCHEMA.fields, StructField("reason", StringType()),
+                                     StructField("line", StringType())])
+
 GOLD_REVENUE_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("ano", IntegerType()),
     StructField("mes", IntegerType()), StructField("categoria_economica", StringType()),
@@ -88,26 +92,24 @@ class Context:
 # Benefits (and the file-partitioned load used by incremental runs)
 
 def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tuple[int, int]:
-    """Load the given payment files: silver and gold partitions of these files
-    are replaced, as are their quarantined lines, and then the versions loaded
-    are logged; a per-file report of lines read and gold rows written is kept.
-    Only the lines of these files are read further, and a file that
-    gives no rows now loses those of its earlier version.  Returns the lines
-    read and the gold rows written."""
+    """Load the given payment files: their silver, quarantined and gold
+    partitions are replaced, in this order; a per-file report of lines read and
+    gold rows written is kept.
+
+    Only the lines of these files are read further, and a file that gives no
+    rows now loses those of its earlier version.  The version loaded is
+    committed with each file's gold rows.  Returns the lines read and the gold
+    rows written.
+    """
     lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     status = B.benefit_files(files).select("file_id", "path", "status")
     silver_path, gold_path = ctx.path("silver", "gold_benefits"), ctx.path("gold", "gold_benefits")
     accepted = status.filter(F.col("status") == "ok").select("file_id")
-    silver = B.silver_benefits(files, lines)
-    K.publish_by_file(silver, silver_path, "line_no", files=files)
-    K.publish_by_file(B.quarantine_bad_lines(files, lines), ctx.path("quarantine", "gold_benefits"),
-                      "line_no", files=files)
-    loaded = K.read_by_file(ctx.spark, silver_path, SILVER_BENEFITS_SCHEMA).join(
-        accepted, "file_id", "left_semi")
-    gold = B.gold_benefits(loaded)
-    K.publish_by_file(gold, gold_path, files=files)
-    K.publish_replace(files.select("path", "archive_bytes", "modified_at", F.current_timestamp().alias("ingested_at")),
-                      ctx.path("_state", "ingest_log"), ctx.run_id)
+    K.publish_by_file(B.judged_lines(files, lines), silver_path, "line_no", files=files.select("file_id"))
+    loaded = K.read_by_file(ctx.spark, silver_path, JUDGED_BENEFITS_SCHEMA).join(accepted, "file_id", "left_semi")
+    K.publish_by_file(B.quarantined(loaded), ctx.path("quarantine", "gold_benefits"), "line_no",
+                      files=files.select("file_id"))
+    K.publish_by_file(B.gold_benefits(loaded), gold_path, files=K.file_versions(files))
     written = K.read_by_file(ctx.spark, gold_path, GOLD_BENEFITS_SCHEMA).join(accepted, "file_id", "left_semi")
     per_file = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("gold_rows"))
     read = loaded.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
@@ -129,13 +131,16 @@ def job_benefits(ctx: Context) -> tuple[int, int]:
 
 def job_revenue(ctx: Context) -> tuple[int, int]:
     landed = ctx.table(LANDED_FILES)
-    rows = L.revenue_rows(landed)
-    read = K.publish_by_file(rows, ctx.path("bronze", "gold_revenue"), "line_no")
-    bronze = ctx.spark.read.parquet(ctx.path("bronze", "gold_revenue"))
+    # Every archive is replaced, so one that can no longer be read loses its rows.
+    archives = landed.filter(F.col("dataset") == L.REVENUE)
+    ids = archives.select("file_id")
+    read = K.publish_by_file(L.revenue_rows(landed), ctx.path("bronze", "gold_revenue"), "line_no", files=ids)
+    bronze = ctx.spark.read.parquet(ctx.path("bronze", "gold_revenue")).where("member IS NOT NULL")
     silver = L.silver_revenue(bronze.select("file_id", "member", "line_no", "fields"))
-    K.publish_by_file(silver, ctx.path("silver", "gold_revenue"), "line_no")
-    silver_back = ctx.spark.read.parquet(ctx.path("silver", "gold_revenue"))
-    K.publish_by_file(L.gold_revenue(silver_back), ctx.path("gold", "gold_revenue"))
+    K.publish_by_file(silver, ctx.path("silver", "gold_revenue"), "line_no", files=ids)
+    silver_back = ctx.spark.read.parquet(ctx.path("silver", "gold_revenue")).where("line_no IS NOT NULL")
+    K.publish_by_file(L.gold_revenue(silver_back), ctx.path("gold", "gold_revenue"),
+                      files=K.file_versions(archives, "size_bytes"))
     listing = A.archive_listing(landed.filter(F.col("dataset") == L.REVENUE))
     ctx.report("gold_revenue", listing.filter(~F.col("readable")).select("file_id").distinct())
     return read, K.read_by_file(ctx.spark, ctx.path("gold", "gold_revenue"), GOLD_REVENUE_SCHEMA).count()

@@ -28,12 +28,12 @@ def test_trend_of_equal_rates_has_no_r2(spark):
     assert [r.r2 for r in sidra.unemployment_state_trend(rates).collect()] == [None]
 
 
-def test_months_before_a_gap_keep_their_real_value(spark):
-    months = [dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 4, 1)]
+def test_months_after_a_gap_in_inflation_keep_their_real_value(spark):
+    months = [dt.date(2020, 1, 1), dt.date(2020, 3, 1), dt.date(2020, 4, 1), dt.date(2020, 5, 1)]
     inflation = spark.createDataFrame([(m, 10.0) for m in months], "data_ref date, valor_ipca double")
     paid = spark.createDataFrame([("SP", m, 100.0) for m in months], "uf string, referencia_data date, valor_pago double")
     got = {r.referencia_data.month: r.valor_real for r in panels.benefits_real_terms(paid, inflation).collect()}
-    assert round(got[1], 9) == 121.0 and round(got[2], 9) == 110.0 and got[4] is None
+    assert got[1] is None and round(got[3], 9) == 121.0 and round(got[4], 9) == 110.0 and got[5] == 100.0
 
 
 def test_months_before_the_first_programme_count_as_the_first(spark):
