@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from statlake.plans import benefits as B
 from statlake.plans import incremental as I
 from statlake.plans import panels as P
 from statlake.plans import refresh as R
+from statlake.streaming import jobs as J
 
 
 def test_failed_validation_keeps_previous_version(spark, scratch):
@@ -91,3 +96,52 @@ def test_refresh_isolates_a_failing_dataset(spark, data_root):
         R.JOBS.clear()
         R.JOBS.update(jobs)
     assert report == {"gold_debt": "ok", "gold_inflation": "failed"}
+
+
+def test_a_load_stopped_right_after_gold_loads_no_finished_file_again(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    lake = R.lake_in_checkpoint_dir(spark, "test-stop")
+    pending = I.pending_files(spark, base, lake)
+    first = pending.orderBy("file_id").limit(2)
+
+    def stopped(self, dataset, df):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(R.Context, "report", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        R.load_benefit_files(R.Context(spark, base, lake, "run"), first, R.read_table(spark, base, R.PAYMENT_LINES))
+    left = I.pending_files(spark, base, lake)
+    assert {r.file_id for r in left.collect()} == {r.file_id for r in pending.collect()} - {r.file_id for r in first.collect()}
+
+
+def test_an_archive_that_can_no_longer_be_read_loses_its_rows(spark, scratch):
+    def land(folder, contents):
+        rows = [(i, "receita", f"receita/20{i}.zip", dt.datetime(2024, 1, 1), len(c), c) for i, c in contents.items()]
+        spark.createDataFrame(rows, "file_id long, dataset string, path string, modified_at timestamp, "
+                                    "size_bytes long, content binary").write.parquet(f"{folder}/landed_files.parquet")
+
+    # Made-up revenue entries.
+    good = zipped("a.csv", "CATEGORIA ECONÔMICA;VALOR REALIZADO;DATA LANÇAMENTO\nX;1,00;02/01/2020\n")
+    lake = K.Lake(f"{scratch}/lake")
+    land(f"{scratch}/first", {13: good, 14: good})
+    assert R.job_revenue(R.Context(spark, f"{scratch}/first", lake, "a")) == (4, 2)
+    land(f"{scratch}/second", {13: good[:40], 14: good})
+    R.job_revenue(R.Context(spark, f"{scratch}/second", lake, "b"))
+    assert [r.file_id for r in R.read_gold(spark, lake, "gold_revenue").collect()] == [14]
+    for layer in ("bronze", "silver"):
+        rows = spark.read.parquet(lake.table(layer, "gold_revenue")).where("line_no IS NOT NULL")
+        assert {r.file_id for r in rows.collect()} == {14}
+
+    streamed = K.Lake(f"{scratch}/streamed")
+    J.stream_revenue_archives(spark, f"{scratch}/first", streamed)
+    spark.read.parquet(f"{scratch}/second/landed_files.parquet").write.mode("append").parquet(
+        f"{scratch}/first/landed_files.parquet")
+    J.stream_revenue_archives(spark, f"{scratch}/first", streamed)
+    assert [r.file_id for r in R.read_gold(spark, streamed, "gold_revenue").collect()] == [14]
+
+
+def zipped(name: str, text: str) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr(name, text.encode("iso-8859-1"))
+    return out.getvalue()
