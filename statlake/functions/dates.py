@@ -29,12 +29,6 @@ def month_in_path(path: Column) -> Column:
     return F.when(code != "", F.try_to_date(code, "yyyyMM"))
 
 
-def split_quarter_code(c: Column) -> tuple[Column, Column]:
-    """``yyyyQQ`` period code to (year, quarter) integers; no range check."""
-    t = F.trim(c)
-    return F.substring(t, 1, 4).try_cast("int"), F.substring(t, 5, 2).try_cast("int")
-
-
 def year_end_date(year: Column) -> Column:
     """Year to 31 December of that year."""
     return F.make_date(year, F.lit(12), F.lit(31))

@@ -44,12 +44,6 @@ def parse_grouped_unsigned(c: Column) -> Column:
     return F.when(t.rlike(_UNSIGNED), t.try_cast("double"))
 
 
-def parse_scaled_number(c: Column, factor: float | int, to: str = "double") -> Column:
-    """Plain cast times a unit factor.  With an integral type the text is
-    cast before multiplying, so '1.5' thousand is null rather than 1500."""
-    return F.try_multiply(c.try_cast(to), F.lit(factor).cast(to))
-
-
 def money_sum(c: Column) -> Column:
     """Order-independent sum of money values, returned as double.
 

@@ -9,14 +9,13 @@ the join's small side is measured at run time by adaptive execution.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from statlake.functions.dates import parse_day_first_date, year_end_date
+from statlake.functions.json_text import is_json
 from statlake.functions.numbers import money_sum, parse_decimal_comma, parse_grouped_number
 from statlake.functions.text import header_snake, trim_ws
 from statlake.operators.headers import GDP_FRAGMENTS, gdp_resolution, slug_names
@@ -304,15 +303,7 @@ def archive_members(landed: DataFrame) -> DataFrame:
 @F.pandas_udf(BooleanType())
 def json_parses(body: pd.Series) -> pd.Series:
     """Whether each text is one complete JSON document (trailing text fails)."""
-    def ok(b):
-        if b is None:
-            return False
-        try:
-            json.loads(b)
-            return True
-        except ValueError:
-            return False
-    return body.map(ok)
+    return body.map(is_json).astype(bool)
 
 
 def payload_validation(landed: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from statlake.plans import sidra as SD
 from statlake.plans.series import DatasetFailed
 from statlake.sources import api
 from statlake.sources import archives as A
+from statlake.sources.files import payment_tables_from_history
 from statlake.sources.tables import (API_PAYLOADS, HTML_PAGES, LANDED_FILES, PAYMENT_FILES,
                                      PAYMENT_LINES, STATE_CODES, read_table)
 
@@ -122,6 +123,18 @@ def load_benefit_files(ctx: Context, files: DataFrame, lines: DataFrame) -> tupl
     return int(totals.r or 0), int(totals.w or 0)
 
 
+def load_history_archive(ctx: Context, archive: str) -> tuple[int, int]:
+    """Load all months of benefit payments from one archive of any size.
+
+    Its tables are written once, as the bronze layer, and read back.
+    """
+    tables = zip(("benefit_files", "benefit_lines"), payment_tables_from_history(ctx.spark, archive))
+    for name, table in tables:
+        K.publish_replace(table, ctx.path("bronze", name), ctx.run_id)
+    return load_benefit_files(ctx, *[K.read_current(ctx.spark, ctx.path("bronze", name))
+                                     for name in ("benefit_files", "benefit_lines")])
+
+
 def job_benefits(ctx: Context) -> tuple[int, int]:
     return load_benefit_files(ctx, ctx.table(PAYMENT_FILES), ctx.table(PAYMENT_LINES))
 

@@ -92,18 +92,36 @@ def _span(v) -> int:
         return 1
 
 
+# The most columns that a cell may span by the HTML standard.
+MOST_COLUMNS = 1000
+
+
 def _grid(rows):
-    """Place cells on a grid, repeating spanned cells over every covered slot."""
+    """Place cells on a grid, repeating spanned cells over every covered slot.
+
+    No cell reaches past the last row.  One that claims more columns than any
+    table may have covers what is free up to the last column of the others.
+    """
     taken: dict[tuple[int, int], tuple] = {}
+    unbounded = []
     for r, row in enumerate(rows):
         c = 0
         for is_th, text, rs, cs in row:
             while (r, c) in taken:
                 c += 1
-            for dr in range(rs):
+            below = range(r, min(r + rs, len(rows)))
+            if cs > MOST_COLUMNS:
+                unbounded.append((below, c, (is_th, text)))
+                cs = 1
+            for covered in below:
                 for dc in range(cs):
-                    taken[(r + dr, c + dc)] = (is_th, text)
+                    taken[(covered, c + dc)] = (is_th, text)
             c += cs
+    width = max((c for _, c in taken), default=-1) + 1
+    for below, first, cell in unbounded:
+        for r in below:
+            for c in range(first, width):
+                taken.setdefault((r, c), cell)
     return taken
 
 

@@ -78,3 +78,12 @@ def test_nested_tables_and_unclosed_cells(spark):
     assert cells[(1, 0, 0)] == "inner"
     assert cells[(0, 0, 1)].strip() == "b" and cells[(0, 0, 3)].strip() == "b"
     assert cells[(0, 1, 0)] == "c" and cells[(0, 1, 1)] == "d"
+
+
+def test_a_huge_span_covers_only_the_real_table(spark):
+    # Made-up page for the test: spans of any size, as a broken or hostile page may claim.
+    page = """<table><tr><th colspan="999999999">all</th></tr><tr><td rowspan="999999999">a</td><td>b</td><td>c</td></tr>
+    <tr><td>d</td><td colspan="99999999999999999999">e</td></tr></table><table><tr><td>next</td></tr></table>"""
+    cells = {(r.table_idx, r.row_idx, r.col_idx): r.text for r in HD.html_table_cells(_pages(spark, page)).collect()}
+    assert cells == {(0, 0, 0): "all", (0, 0, 1): "all", (0, 0, 2): "all", (0, 1, 0): "a", (0, 1, 1): "b", (0, 1, 2): "c",
+                     (0, 2, 0): "a", (0, 2, 1): "d", (0, 2, 2): "e", (1, 0, 0): "next"}

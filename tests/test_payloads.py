@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import duckdb
 
 import helpers as H
+from statlake.functions.json_text import _nested_json, is_json
 from statlake.plans import benefits as B
 from statlake.plans import landed as L
 from statlake.plans import sidra as SD
@@ -76,3 +78,20 @@ def test_gold_does_not_depend_on_partitioning(spark, data_root):
     b = H.spark_rows(B.gold_benefits(B.silver_benefits(files.repartition(3), lines.repartition(7, "line"))))
     c = H.spark_rows(B.gold_benefits(B.silver_benefits(files, lines.orderBy("line_no").coalesce(1))))
     assert a == b == c
+
+
+def test_deeply_nested_bodies_get_a_verdict_like_all_others(spark):
+    # Made-up responses; the first four nest far deeper than a recursive parser can follow.
+    deep = 200_000
+    bodies = ["[" * deep, "[" * deep + "]" * deep, '{"a":[' * deep + "]}" * deep, "[" * deep + "]" * (deep - 1) + "}",
+              "[1]", "[1]]", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string").withColumn("ok", L.json_parses("body"))
+    assert [r.ok for r in rows.orderBy("id").collect()] == [False, True, True, False, True, False, False]
+
+
+def test_token_by_token_check_agrees_with_the_parser():
+    draw = random.Random(3)
+    parts = ["[", "]", "{", "}", ",", ":", '"k":', '"a\\n"', '"\\x"', "-0.5e3", "01", "NaN", "true", " ", "[]", "{}", "x"]
+    for _ in range(50_000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 7)))
+        assert _nested_json(text) == is_json(text), text
