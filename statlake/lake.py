@@ -6,7 +6,7 @@ Two publishing modes:
   ``<table>/_v/<run_id>``, read back and validated, and only then marked
   valid with a ``_VALID`` file.  Readers take the newest valid version, so a
   failed or interrupted run never exposes partial rows and the previous
-  version stays readable.  Nothing is deleted.
+  version stays readable until :func:`remove_unused` frees it.
 * ``by_file``: the table is partitioned by a batch column (the source file)
   and written with dynamic partition overwrite, so a run replaces exactly
   the partitions of the files it loaded and leaves the others untouched;
@@ -30,6 +30,10 @@ VERSIONS = "_v"
 VALID = "_VALID"
 
 
+# Folders that this process has written.  No other is ever removed.
+_written: set[str] = set()
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time to the microsecond plus a random tag."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -66,6 +70,36 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back; see :func:`remove`."""
+    if exists(df.sparkSession, path):
+        raise FileExistsError(path)
+    _written.add(path)  # also if the write is stopped
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process wrote it, and say whether it did."""
+    if path not in _written:
+        return False
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    _written.discard(path)
+    return True
+
+
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all data files below a folder, of whatever version."""
+    fs, p = _fs(spark, path)
+    files, size = fs.listFiles(p, True), 0
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName().endswith(".parquet"):
+            size += status.getLen()
+    return size
+
+
 @dataclass(frozen=True)
 class Lake:
     """A lake folder: ``<root>/<layer>/<dataset>`` tables."""
@@ -90,9 +124,7 @@ def publish_replace(df: DataFrame, table_path: str, run_id: str | None = None,
     spark = df.sparkSession
     run_id = run_id or new_run_id()
     version = f"{table_path.rstrip('/')}/{VERSIONS}/{run_id}"
-    out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(version)
-    n = spark.read.parquet(version).count()
+    n = stage(df.orderBy(*sort_by) if sort_by else df, version).count()
     if n < min_rows:
         raise ValidationError(f"{table_path}: {n} rows staged, at least {min_rows} required")
     touch(spark, f"{version}/{VALID}", str(n))
@@ -108,6 +140,18 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def remove_unused(spark: SparkSession, table_path: str) -> int:
+    """Remove the versions of a replaced table that are not current: superseded
+    ones, and those of writes that failed or were stopped.  Returns how many.
+
+    Only versions that this process wrote are removed, so writes of other
+    sessions are safe; run it after a refresh, when no query still reads an
+    older version.
+    """
+    base, current = f"{table_path.rstrip('/')}/{VERSIONS}", current_version(spark, table_path)
+    return sum(remove(spark, f"{base}/{run}") for run in list_dirs(spark, base) if f"{base}/{run}" != current)
+
+
 def publish_by_file(df: DataFrame, table_path: str, chunk_col: str | None = None,
                     chunk_rows: int = 1_000_000, partition_col: str = "file_id",
                     files: DataFrame | None = None) -> int:

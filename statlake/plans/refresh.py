@@ -352,6 +352,29 @@ def register_catalog_tables(spark: SparkSession, lake: K.Lake, database: str = "
     return names
 
 
+def free_storage(spark: SparkSession, lake: K.Lake) -> DataFrame:
+    """Remove what no current table of any layer needs, of what this session wrote.
+
+    One row per gold table, under its SQL name: its rows, and the size of all
+    its data files before and after.
+    """
+    names, before = dict(SQL_NAMES), {}
+    for layer in K.list_dirs(spark, lake.root):
+        for dataset in K.list_dirs(spark, f"{lake.root}/{layer}"):
+            path = lake.table(layer, dataset)
+            if layer == "gold":
+                before[dataset] = K.data_bytes(spark, path)
+            K.remove_unused(spark, path)
+    rows = []
+    for dataset, size in before.items():
+        try:
+            count = read_gold(spark, lake, dataset).count()
+        except FileNotFoundError:  # never written completely
+            continue
+        rows.append((names[dataset], count, size, K.data_bytes(spark, lake.table("gold", dataset))))
+    return spark.createDataFrame(rows, "table_name string, linhas long, bytes_antes long, bytes_depois long")
+
+
 def column_fill(table: DataFrame, name: str) -> DataFrame:
     """One row per column of a table: place, name, type, rows and nulls, in
     one pass over the table."""

@@ -26,6 +26,21 @@ def test_failed_validation_keeps_previous_version(spark, scratch):
     assert K.read_current(spark, path).count() == 3
 
 
+def test_upkeep_keeps_the_current_version_and_what_others_wrote(spark, scratch):
+    path, other = f"{scratch}/t", "20250101T000000000000-other"
+    spark.range(9).write.parquet(f"{path}/{K.VERSIONS}/{other}")  # a write of another session, still going on
+    for rows in (100, 200):
+        K.publish_replace(spark.range(rows), path)
+    with pytest.raises(K.ValidationError):
+        K.publish_replace(spark.range(5), path, min_rows=6)
+    size, current = K.data_bytes(spark, path), K.current_version(spark, path)
+    assert K.remove_unused(spark, path) == 2 and K.remove_unused(spark, path) == 0
+    assert K.data_bytes(spark, path) < size
+    assert K.current_version(spark, path) == current and K.read_current(spark, path).count() == 200
+    assert set(K.list_dirs(spark, f"{path}/{K.VERSIONS}")) == {other, current.rsplit("/", 1)[-1]}
+    assert not K.remove(spark, scratch)
+
+
 def test_by_file_replaces_only_its_partitions(spark, scratch):
     path = f"{scratch}/g"
     first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "file_id long, v string")
