@@ -34,6 +34,7 @@ MOST_DISTANT = 0.85
 LEAST_GRAMS = 100
 UNKNOWN = "und"
 _ROWS_AT_ONCE = 256
+_TEXT_AT_ONCE = 1 << 20  # bytes; a Python worker keeps a multiple of it for later tasks
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
         chosen = labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", _TEXT_AT_ONCE):
             rows = np.concatenate(list(gram_counts(batch["text"])))
             yield pa.record_batch([batch["lang"], pa.array([row.tobytes() for row in rows])],
                                   names=["lang", "grams"])
@@ -137,7 +138,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, most_distant: float
     languages = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", _TEXT_AT_ONCE):
             best, score, grams = [], [], []
             for rows in gram_counts(batch["text"]):
                 near = _unit(np.sqrt(rows) * model.idf) @ model.centroids.T
