@@ -138,8 +138,8 @@ def check_budget_archives(landed: DataFrame) -> None:
         raise DatasetFailed("budget: no readable archive")
 
 
-def gold_budget(rows: DataFrame) -> DataFrame:
-    """Typed budget lines, one per data line with an integer fiscal year."""
+def _budget_lines(rows: DataFrame) -> DataFrame:
+    """All data lines, typed; a line without an integer fiscal year has none."""
     header, _ = A.header_and_rows(rows)
     cols = header.select("file_id", "member",
                          *[A.index_of(F.col("header"), src).alias(f"i_{dst}")
@@ -149,13 +149,39 @@ def gold_budget(rows: DataFrame) -> DataFrame:
     def get(c: str) -> Column:
         return A.field_by_index(F.col("fields"), F.col(f"i_{c}"))
 
-    out = j.select("file_id", "member", "line_no",
-                   get("exercicio").try_cast("int").alias("exercicio"),
-                   get("nome_funcao").alias("nome_funcao"),
-                   get("nome_subfuncao").alias("nome_subfuncao"),
-                   parse_grouped_number(get("orcamento_atualizado")).alias("orcamento_atualizado"),
-                   parse_grouped_number(get("orcamento_realizado")).alias("orcamento_realizado"))
-    return out.filter(F.col("exercicio").isNotNull())
+    return j.select("file_id", "member", "line_no",
+                    get("exercicio").try_cast("int").alias("exercicio"),
+                    get("nome_funcao").alias("nome_funcao"),
+                    get("nome_subfuncao").alias("nome_subfuncao"),
+                    parse_grouped_number(get("orcamento_atualizado")).alias("orcamento_atualizado"),
+                    parse_grouped_number(get("orcamento_realizado")).alias("orcamento_realizado"))
+
+
+def gold_budget(rows: DataFrame) -> DataFrame:
+    """Typed budget lines, one per data line with an integer fiscal year."""
+    return _budget_lines(rows).filter(F.col("exercicio").isNotNull())
+
+
+def budget_control_totals(rows: DataFrame) -> DataFrame:
+    """Totals that budget files state in their last line against those of
+    their gold rows, so that amounts lost on the way show.
+
+    A total line has no fiscal year and the function ``Total``; files without
+    one are left out.  One pass with partial sums, whatever a file's size.
+    """
+    year = F.col("exercicio").isNotNull()
+    amounts = {"atualizado": "orcamento_atualizado", "realizado": "orcamento_realizado"}
+    is_total = ~year & (F.lower(trim_ws(F.col("nome_funcao"))) == "total")
+    found = _budget_lines(rows).groupBy("file_id", "member").agg(
+        F.max(F.when(is_total, F.struct("line_no", *amounts.values()))).alias("total"),
+        *[money_sum(F.when(year, F.col(c))).alias(f"{name}_somado") for name, c in amounts.items()],
+        F.count_if(year & (F.col("orcamento_atualizado").isNull() | F.col("orcamento_realizado").isNull()))
+         .alias("sem_valor"))
+    columns = []
+    for name, c in amounts.items():
+        stated, summed = F.col(f"total.{c}"), F.col(f"{name}_somado")
+        columns += [stated.alias(f"{name}_informado"), summed, F.round(stated - summed, 2).alias(f"{name}_dif")]
+    return found.filter(F.col("total").isNotNull()).select("file_id", "member", *columns, "sem_valor")
 
 
 def budget_execution_by_function(gold: DataFrame) -> DataFrame:
@@ -233,6 +259,23 @@ def gdp_state_year(gold: DataFrame) -> DataFrame:
         F.max("pib_per_capita").alias("pib_per_capita_max"))
 
 
+def gdp_gaps_filled(gold: DataFrame) -> DataFrame:
+    """Municipal GDP in which a single missing measure follows from the others:
+    GDP is the value added of all sectors plus net taxes.
+
+    ``preenchido`` names the measure filled in.  Published values stay as they
+    are, and so do rows that lack several.
+    """
+    parts = GDP_MEASURES[:GDP_MEASURES.index("pib")]
+    exact = {c: F.coalesce(F.col(c).cast("decimal(38,6)"), F.lit(0)) for c in (*parts, "pib")}
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in exact]), lambda c: c.isNotNull())
+    added = sum((exact[c] for c in parts[1:]), exact[parts[0]])
+    gap = {c: exact["pib"] - added for c in parts} | {"pib": added}
+    one = gold.withColumn("preenchido", F.when(F.size(missing) == 1, missing[0]))
+    return one.select("ano", "cod_municipio_ibge", "uf", *[
+        F.when(F.col("preenchido") == c, gap[c].cast("double")).otherwise(F.col(c)).alias(c) for c in exact], "preenchido")
+
+
 SECTORS = (("agro", "vab_agro"), ("industria", "vab_industria"),
            ("servicos", "vab_servicos"), ("publico", "vab_publico"))
 
@@ -361,6 +404,10 @@ def gold_budget_query(spark, base_dir):
     return gold_budget(budget_rows(landed))
 
 
+def budget_control_totals_query(spark, base_dir):
+    return budget_control_totals(budget_rows(_landed(spark, base_dir)))
+
+
 def budget_execution_by_function_query(spark, base_dir):
     return budget_execution_by_function(gold_budget_query(spark, base_dir))
 
@@ -373,6 +420,10 @@ def gdp_column_resolution_query(spark, base_dir):
     return gdp_column_resolution(gdp_rows(_landed(spark, base_dir)))
 
 
+def gdp_gaps_filled_query(spark, base_dir):
+    return gdp_gaps_filled(gold_gdp_query(spark, base_dir))
+
+
 def gdp_state_year_query(spark, base_dir):
     return gdp_state_year(gold_gdp_query(spark, base_dir))
 

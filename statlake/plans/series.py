@@ -204,6 +204,16 @@ def selic_monthly(daily: DataFrame) -> DataFrame:
         F.count_distinct("data_ref").cast("int").alias("dias"))
 
 
+def real_policy_rate(monthly: DataFrame, accumulated: DataFrame) -> DataFrame:
+    """Mean policy rate of each month after the inflation of the twelve months
+    ending in it; null where that inflation is not known."""
+    prices = accumulated.select(F.year("data_ref").alias("ano"), F.month("data_ref").alias("mes"),
+                                F.col("acumulado_12m").alias("ipca_12m"))
+    real = F.try_divide(1 + F.col("selic_media") / 100, 1 + F.col("ipca_12m") / 100)
+    return (monthly.select("ano", "mes", F.col("media").alias("selic_media")).join(prices, ["ano", "mes"], "left")
+                   .withColumn("juro_real", (real - 1) * 100))
+
+
 def debt_growth(debt: DataFrame) -> DataFrame:
     """Year-over-year change of year-end debt."""
     prev = debt.select((F.col("ano") + 1).alias("ano"), F.col("valor_divida").alias("_prev"))
@@ -286,6 +296,10 @@ def selic_monthly_query(spark, base_dir):
     return selic_monthly(policy_rate_daily(_payloads(spark, base_dir)))
 
 
+def real_policy_rate_query(spark, base_dir):
+    return real_policy_rate(selic_monthly_query(spark, base_dir), ipca_12_month_query(spark, base_dir))
+
+
 def debt_growth_query(spark, base_dir):
     return debt_growth(gold_debt(_payloads(spark, base_dir)))
 

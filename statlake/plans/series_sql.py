@@ -138,3 +138,9 @@ f(horizonte, previsao) AS (
 SELECT horizonte, CAST((SELECT ld FROM last) + to_months(horizonte) AS DATE) AS data_ref, previsao,
        (SELECT c FROM fit) AS c, (SELECT phi FROM fit) AS phi
 FROM f"""
+
+REAL_POLICY_RATE_SQL = f"""WITH s AS ({SELIC_MONTHLY_SQL}), i AS ({IPCA_12_MONTH_SQL})
+SELECT s.ano, s.mes, s.media AS selic_media, i.acumulado_12m AS ipca_12m,
+       CASE WHEN i.acumulado_12m <> -100
+            THEN ((1 + s.media / 100) / (1 + i.acumulado_12m / 100) - 1) * 100 END AS juro_real
+FROM s LEFT JOIN i ON year(i.data_ref) = s.ano AND month(i.data_ref) = s.mes"""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from statlake.plans import benefits as B
-from statlake.plans import hdi, landed, panels, refresh, star
+from statlake.plans import hdi, landed, panels, refresh, series, star
 
 
 def _rows(df):
@@ -107,3 +107,33 @@ def test_every_fact_row_gets_its_keys_once(spark):
 def test_column_fill_counts_nulls(spark):
     table = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
     assert _rows(refresh.column_fill(table, "t")) == [("t", 1, "a", "int", 2, 0), ("t", 2, "b", "string", 2, 1)]
+
+
+def test_budget_totals_are_compared_with_the_lines_kept(spark):
+    # Made-up budget file; one amount cannot be read, so the stated total is higher.
+    header = ["ORÇAMENTO REALIZADO (R$)", "EXERCÍCIO", "NOME FUNÇÃO", "ORÇAMENTO ATUALIZADO (R$)"]
+    lines = [header, ["1,10", "2020", "Saúde", "1.000,00"], ["2,20", "2020", "total", "n/d"], ["9", "", " Total ", "9"],
+             ["3,30", "", "TOTAL", "1.500,50"], ["5", "x", "Outra", "5"]]
+    rows = [(1, "a.csv", i, fields) for i, fields in enumerate(lines)] + [(1, "b.csv", i, f) for i, f in enumerate(lines[:2])]
+    rows += [(2, "c.csv", 0, header), (2, "c.csv", 1, ["", "", "Total", "7,00"])]
+    found = landed.budget_control_totals(spark.createDataFrame(rows, "file_id long, member string, line_no int, fields array<string>"))
+    assert _rows(found) == [(1, "a.csv", 1500.5, 1000.0, 500.5, 3.3, 3.3, 0.0, 1), (2, "c.csv", 7.0, None, None, None, None, None, 0)]
+
+
+def test_only_a_single_missing_measure_is_filled(spark):
+    rows = [(1, "a", None, 2.2, 3.0, 4.0, 0.5, 10.0), (2, "a", 0.1, 0.2, 0.3, 0.4, 0.5, None), (3, "a", 1.0, 2.0, 3.0, 4.0, None, 9.0),
+            (4, "a", None, 2.0, 3.0, 4.0, 5.0, None), (5, "a", 1.0, 1.0, 1.0, 1.0, 1.0, 99.0)]
+    gold = spark.createDataFrame(rows, "ano int, uf string, vab_agro double, vab_industria double, vab_servicos double, "
+                                       "vab_publico double, impostos double, pib double")
+    found = _rows(landed.gdp_gaps_filled(gold.selectExpr("*", "'1' AS cod_municipio_ibge")).drop("cod_municipio_ibge", "uf"))
+    assert found == [(1, 0.3, 2.2, 3.0, 4.0, 0.5, 10.0, "vab_agro"), (2, 0.1, 0.2, 0.3, 0.4, 0.5, 1.5, "pib"),
+                     (3, 1.0, 2.0, 3.0, 4.0, -1.0, 9.0, "impostos"), (4, None, 2.0, 3.0, 4.0, 5.0, None, None),
+                     (5, 1.0, 1.0, 1.0, 1.0, 1.0, 99.0, None)]
+
+
+def test_real_rate_is_a_ratio_and_needs_the_same_month(spark):
+    monthly = spark.createDataFrame([(2020, 1, 21.0), (2020, 2, 5.0), (2020, 3, 5.0), (2020, 4, 5.0)], "ano int, mes int, media double")
+    prices = spark.createDataFrame([(dt.date(2020, 1, 1), 10.0), (dt.date(2020, 2, 1), None), (dt.date(2020, 4, 1), -100.0)],
+                                   "data_ref date, acumulado_12m double")
+    found = {r.mes: r.juro_real for r in series.real_policy_rate(monthly, prices).collect()}
+    assert found == {1: pytest.approx(10.0), 2: None, 3: None, 4: None}
