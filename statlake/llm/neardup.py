@@ -44,6 +44,7 @@ VALUES = CHUNKS * CHUNK_VALUES
 MOST_DIFFERENT = VALUES // 2
 BLOCK = 400
 MAP_BITS = 27
+TEXT_AT_ONCE = 1 << 20  # bytes; shingling takes a multiple of it in a Python worker
 
 _KEY = np.dtype([("key", "<u8"), ("node", "<i8")])
 _NODES = "doc_id long, row_key long, n_shingles long, node long, signature binary"
@@ -92,7 +93,7 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
 def document_nodes(docs: DataFrame, shingle: int) -> DataFrame:
     """Size, node and signature of each document's set; the node is null for an empty set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", TEXT_AT_ONCE):
             sets = shingle_sets(batch["text"], shingle)
             signature = signatures(sets)
             sizes = np.array([len(s) for s in sets])
@@ -173,7 +174,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, shingl
         for batch in batches:
             at = batch["row_key"].to_numpy() & ((1 << MAP_BITS) - 1)
             few = batch.filter(pa.array(wanted.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0))
-            for part in text_slices(iter([few]), "text"):
+            for part in text_slices(iter([few]), "text", TEXT_AT_ONCE):
                 sets = shingle_sets(part["text"], shingle)
                 yield pa.record_batch([part["row_key"], pa.array([s.tobytes() for s in sets], pa.binary()),
                                        pa.array([row.tobytes() for row in signatures(sets)], pa.binary())],
