@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.dates import month_index
 from statlake.functions.numbers import money_sum
+from statlake.functions.text import strip_accents
 from statlake.plans import benefits as B
 from statlake.plans import hdi as HD
 from statlake.plans import landed as L
@@ -285,6 +286,38 @@ def select_new_files(payment_files: DataFrame, landed_files: DataFrame,
                        .alias("reason"))
 
 
+# ---------------------------------------------------------------------------
+# Benefits and GDP of a municipality
+
+def _municipality_names(table: DataFrame, code: str) -> DataFrame:
+    """(uf, name, code) of municipalities that alone have their name in a state."""
+    named = table.where(F.col("uf").isNotNull() & F.col(code).isNotNull()).groupBy("uf", code).agg(
+        F.min("nome_municipio").alias("name"))
+    plain = F.trim(F.regexp_replace(F.upper(strip_accents(F.col("name"))), "[^A-Z0-9]+", " "))
+    return (named.withColumn("name", plain).where("name != ''").groupBy("uf", "name")
+            .agg(F.min(code).alias(code), F.count(F.lit(1)).alias("codes")).where("codes = 1").drop("codes"))
+
+
+def benefits_gdp_municipality(benefits_gold: DataFrame, gdp: DataFrame) -> DataFrame:
+    """Benefit money as a share of each municipality's GDP, per year.
+
+    Payments use the treasury's municipality codes and GDP the statistics
+    office's, so they meet by state and name, whatever its accents, case and
+    punctuation.  Names that several codes of a state share match nothing.
+    Municipalities without a match stay, without GDP.
+    """
+    codes = _municipality_names(benefits_gold, "cod_municipio_siafi").join(
+        _municipality_names(gdp, "cod_municipio_ibge"), ["uf", "name"]).drop("name")
+    paid = (benefits_gold.withColumn("ano", F.year("referencia_data"))
+            .where("uf IS NOT NULL AND cod_municipio_siafi IS NOT NULL AND ano IS NOT NULL")
+            .groupBy("uf", "cod_municipio_siafi", "ano").agg(money_sum(F.col("valor_pago")).alias("beneficios")))
+    produced = gdp.groupBy("uf", "cod_municipio_ibge", "ano").agg((F.sum("pib") * 1000).alias("pib"))
+    return (paid.join(codes, ["uf", "cod_municipio_siafi"], "left")
+            .join(produced, ["uf", "cod_municipio_ibge", "ano"], "left")
+            .select("uf", "cod_municipio_siafi", "ano", "cod_municipio_ibge", "beneficios", "pib",
+                    (F.col("beneficios") / F.nullif("pib", F.lit(0.0)) * 100).alias("beneficios_pct")))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed tables
 
