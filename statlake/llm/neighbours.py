@@ -6,24 +6,26 @@ to it over all trees, taken from one priority queue.  The vectors found there
 are ranked by their exact distance.  A leaf is compared in blocks, so copies
 of one vector, which no plane can part, do not end in one task.
 
-``SAMPLE`` vectors fix the planes only.  ``VISITS`` leaves per query found over
+Vectors are compared with those of their own length, and each length has its
+own trees.  ``SAMPLE`` vectors of a length fix the planes only.  ``VISITS`` leaves per query found over
 0.9 of the true neighbours among vectors with hardly any structure, for which
 trees help least; more visits find more.
 
 Vectors that are null, zero, or hold a null or non-finite component take no
-part, nor do rows without an id.  Repeated rows count once.
+part, nor do rows without an id.  Repeated rows count once, ties go to the
+smaller id, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm.forest import grow_forest
+from statlake.llm.forest import Forest, grow_forest
 from statlake.llm.vectors import best_per_query, compare_blocks, stacked, usable_vectors
 from statlake.session import checkpoint_dir
 
@@ -41,26 +43,28 @@ def nearest_neighbours(table: DataFrame, is_query: Column, most: int = 10, trees
     """
     checkpoint_dir(table.sparkSession)
     vectors = usable_vectors(table).where(F.exists("vector", lambda x: x != 0)).checkpoint()
-    count = vectors.count()
     schema = "query_id long, vec_id long, score double"
-    if not count:
-        return best_per_query(table.sparkSession.createDataFrame([], schema), most, F.col("score"))
+    n = F.size("vector")
     draw = F.pmod(F.xxhash64("vec_id", F.lit(sample)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    picked = vectors.where(draw <= sample / count).select("vector").limit(2 * sample).toPandas()
-    picked = picked if len(picked) else vectors.select("vector").limit(sample).toPandas()
-    forest = grow_forest(stacked(picked), trees, leaf_size)
-
-    def sort_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            if len(rows):
-                leaves = forest.leaves(stacked(rows))
-                yield rows.assign(cell=list(leaves)).explode("cell").astype({"cell": "int64"})
-
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            if len(rows):
-                yield rows.assign(cell=[forest.search(v, visits) for v in stacked(rows)]).explode("cell").astype(
-                    {"cell": "int64"})
+    forests, leaves = {}, 0
+    for length, count in sorted(vectors.groupBy(n).count().collect()):
+        same = vectors.where(n == length).select("vector")
+        picked = same.where(draw <= sample / count).limit(2 * sample).toPandas()
+        picked = picked if len(picked) else same.limit(sample).toPandas()
+        forests[length] = grow_forest(stacked(picked), trees, leaf_size), leaves  # leaves are numbered on
+        leaves += forests[length][0].n_leaves
+
+    def placed(find: Callable[[Forest, np.ndarray], list]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for length, rows in frame.groupby(frame["vector"].str.len()):
+                    forest, first = forests[length]
+                    cells = [np.asarray(found) + first for found in find(forest, stacked(rows))]
+                    yield rows.assign(cell=cells).explode("cell").astype({"cell": "int64"})
+        return place
+
+    sort_in = placed(lambda forest, rows: list(forest.leaves(rows)))
+    look_up = placed(lambda forest, rows: [forest.search(row, visits) for row in rows])
 
     def measure(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         ids, others, found = rows["vec_id"].to_numpy(), stacked(rows), []

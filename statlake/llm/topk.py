@@ -12,7 +12,9 @@ bound reaches the score to beat, on coarse segments, then on finer ones; what
 is left is scored exactly.  So the result is exact.
 
 Vectors that are null or hold a null or non-finite component take no part,
-nor do rows without an id.  Repeated rows count once.
+nor do rows without an id.  Vectors are compared with those of their own
+length.  Repeated rows count once, ties go to the smaller id, and an empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def highest_inner_products(table: DataFrame, is_query: Column, most: int = 5, sc
     """
     checkpoint_dir(table.sparkSession)
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
-    vectors = usable_vectors(table).select("vec_id", whole.alias("vector"), F.lit(0).cast("long").alias("cell")).checkpoint()
+    vectors = usable_vectors(table).select("vec_id", whole.alias("vector"), F.size("vector").cast("long").alias("cell")).checkpoint()
 
     def score(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         ids, names = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()

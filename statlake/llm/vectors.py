@@ -16,15 +16,13 @@ QUERIES_PER_BLOCK = 512
 def usable_vectors(table: DataFrame) -> DataFrame:
     """(vec_id, vector) of rows with an id and only finite components.
 
-    Only vectors of the most common length can be compared and take part.
-    Repeated rows count once.
+    Repeated rows count once.  Vectors of any length take part; only those of
+    one length can be compared.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
+    return table.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & (F.size("vector") > 0)).distinct()
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.where(F.size("vector") == (lengths[0]["n"] if lengths else 0))
 
 
 def compare_blocks(queries: DataFrame, vectors: DataFrame, score: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],

@@ -112,6 +112,23 @@ def test_highest_products_are_exact(spark, vectors):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    draw = np.random.default_rng(4)
+    data = {i: [float(x) for x in draw.normal(size=3 if i % 7 == 0 else 5)] for i in range(90)} | {91: [1.0]}
+    rows = spark.createDataFrame(list(data.items()), "vec_id long, embedding array<double>")
+    near = neighbours.nearest_neighbours(rows, F.col("vec_id") % 10 == 0, most=4).collect()
+    high = topk.highest_inner_products(rows, F.col("vec_id") % 10 == 0, most=4).collect()
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in data.items()}
+    want_near, want_high = [], []
+    for query in range(0, 90, 10):
+        others = [i for i, v in data.items() if i != query and len(v) == len(data[query])]
+        want_near += [(query, k + 1, i) for k, (_, i) in enumerate(sorted((math.dist(data[query], data[i]), i) for i in others)[:4])]
+        best = sorted((-sum(a * b for a, b in zip(whole[query], whole[i])), i) for i in others)[:4]
+        want_high += [(query, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(tuple(r)[:3] for r in near) == sorted(want_near)
+    assert sorted(map(tuple, high)) == sorted(want_high)
+
+
 def test_no_vectors_no_neighbours(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(none, F.lit(True)).count() == 0
