@@ -3,6 +3,11 @@
 Every stage takes the documents that the one before it kept.  All but the last
 return the columns of ``documents``; the last says where each piece of each
 document lies in which sequence.
+
+Null and empty texts have no language and go in the first stage, as do texts
+in none that is known.  Repeated rows count once from the near-duplicates on.
+Further columns are kept as they are, whatever their names.  Without documents
+every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import set_aside
 from statlake.llm.language import fit_languages, predict_languages
 from statlake.llm.lines import remove_repeated_lines
 from statlake.llm.mixing import mix_documents
@@ -22,16 +28,18 @@ from statlake.session import checkpoint_dir
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; the others keep their label, or get the one found."""
-    known = predict_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    apart, back = set_aside(docs, lambda c: c in ("lang_pred", "score", "rejected"))
+    known = predict_languages(apart, fit_languages(docs)).where(~F.col("rejected"))
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*apart.columns).withColumnsRenamed(back)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier line nearly equals."""
-    found = remove_repeated_lines(docs)
+    apart, back = set_aside(docs, lambda c: c in ("n_lines", "n_removed"))
+    found = remove_repeated_lines(apart)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(*docs.columns)
+    return found.select(*apart.columns).withColumnsRenamed(back)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
 from statlake.llm.words import column_bytes, text_slices
 
 BITS = 12
@@ -107,13 +108,17 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
             yield pa.record_batch([batch["lang"], pa.array([row.tobytes() for row in rows])],
                                   names=["lang", "grams"])
 
-    def presence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = np.stack([np.frombuffer(x, np.float32) for x in frame["grams"]])
-            yield pd.DataFrame({"docs": [len(rows)], "having": [(rows > 0).sum(axis=0).astype(np.float32).tobytes()]})
+    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, having = 0, np.zeros(1 << BITS, np.float32)
+        for batch in text_slices(batches, "text", _TEXT_AT_ONCE):
+            for rows in gram_counts(batch["text"]):
+                docs += len(rows)
+                having += (rows > 0).sum(axis=0)
+        yield pa.record_batch([pa.array([docs]), pa.array([having.tobytes()])], names=["docs", "having"])
 
+    # Apart from the vectors, so that a task needs one Python worker, not two in a row.
+    parts = chosen.mapInArrow(presence, "docs long, having binary").collect()
     vectors = chosen.mapInArrow(count, "lang string, grams binary")
-    parts = vectors.mapInPandas(presence, "docs long, having binary").collect()
     having = np.sum([np.frombuffer(r["having"], np.float32) for r in parts], axis=0)
     idf = np.log((1 + sum(r["docs"] for r in parts)) / (1 + having)).astype(np.float32) + 1
 
@@ -127,13 +132,14 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
     return LanguageModel(idf, np.stack([np.frombuffer(c, np.float32) for _, c in found]), [lang for lang, _ in found])
 
 
+@keeps_columns
 def predict_languages(docs: DataFrame, model: LanguageModel, most_distant: float = MOST_DISTANT) -> DataFrame:
     """Add ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``.
 
     Input columns of those names are replaced.
     """
     added = ("lang_pred", "score", "rejected")
-    docs = docs.drop(*added, "_readable").withColumn("_readable", F.coalesce(F.expr("text rlike '\\\\p{L}'"), F.lit(False)))
+    docs = docs.drop(*added).withColumn("_readable", F.coalesce(F.expr("text rlike '\\\\p{L}'"), F.lit(False)))
     names = [c for c in docs.columns if c != "_readable"]
     languages = np.array([*model.languages, UNKNOWN], dtype=object)
 

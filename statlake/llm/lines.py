@@ -31,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
 from statlake.session import checkpoint_dir
 
 LEAST_CHARS = 15
@@ -145,6 +146,7 @@ def near_lines(lines: DataFrame, distinct: DataFrame, least_words: int) -> DataF
             .where(one_edit_apart("words", "_words")).select("hash", F.col("other.first").alias("until")))
 
 
+@keeps_columns
 def remove_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without repeated lines, and ``n_lines`` and ``n_removed``.
 

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
 from statlake.llm.numbering import number_within
 from statlake.session import checkpoint_dir
 
@@ -144,6 +145,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
                     (F.col("repeats") + (F.col("number") < F.col("extra")).cast("long")).alias("copies")))
 
 
+@keeps_columns
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
     copies = (mixing_plan(docs, **settings).groupBy("row_key").agg(F.sum("copies").alias("_copies"))

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
 from statlake.llm.components import connected_components
 from statlake.llm.shards import PACKED, pack, unpack
 from statlake.llm.words import mix, sequence_hashes, text_slices, word_hashes
@@ -221,6 +222,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
         F.coalesce("_first.row_key", "row_key").alias("keeper"))
 
 
+@keeps_columns
 def remove_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each group, and all documents without words."""
     keepers = (near_duplicate_groups(docs, **settings).where("row_key = keeper")

@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
 from statlake.llm.shards import PACKED, pack, shard_count, unpack
 from statlake.llm.words import sequence_hashes, starts_within, text_slices, word_hashes
 from statlake.session import checkpoint_dir
@@ -199,6 +200,7 @@ def _tagged(batch: pa.RecordBatch, done: bool) -> pa.RecordBatch:
     return batch.append_column("done", pa.array(np.full(batch.num_rows, done)))
 
 
+@keeps_columns
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept``: the words left, joined by one space.
 

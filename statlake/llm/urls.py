@@ -19,6 +19,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.columns import keeps_columns
+
 PREFIX_DIGITS = 8
 DEFAULT_VERDICT = "allow"
 RULES_SQL = """
@@ -49,6 +51,7 @@ def host_suffixes(host: Column) -> Column:
     return F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
 
 
+@keeps_columns
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
                default: str = DEFAULT_VERDICT) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row.
