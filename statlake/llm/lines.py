@@ -15,10 +15,12 @@ are listed, however many lines share a variant.
 
 Most lines have no near line, so most variants are never made.  An edit lies in
 one half of a line and leaves the rest untouched: only lines that share such a
-rest with another line go on.  The same is then asked of eighths, and only
-words in the eighths that are left get variants.
+rest with another line go on.  The same is then asked of eighths, of eighths of
+those in long lines, and so on; only words in the short spans that are left get
+variants.
 
-In short lines, characters take the place of words in all of this.
+In short lines, characters take the place of words in all of this.  A line one
+word short of ``least_words`` is also compared with lines that have one more.
 
 Lines under ``least_chars`` characters go only if they are equal: one character
 more or less makes them another line.  Blank lines part paragraphs and stay.
@@ -28,6 +30,8 @@ lines, and are not compared with each other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +41,16 @@ from statlake.session import checkpoint_dir
 LEAST_CHARS = 15
 LEAST_WORDS = 8
 PARTS = 8
+SPAN = 32
 BROADCAST_BYTES = 32 << 20
 SPACES = r"[\x20\x09\x0B-\x0D]+"
 NO_ID = (1 << 63) - 1
 
 
-def measured(table: DataFrame, row_bytes: int) -> DataFrame:
+def measured(table: DataFrame, row_bytes: Column) -> DataFrame:
     """A checkpointed table, to be broadcast if its rows take up to ``BROADCAST_BYTES``."""
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def even_spaces(text: str) -> Column:
@@ -63,37 +69,67 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.struct("_doc", "_row", "_line").alias("at"), F.xxhash64("line").alias("hash"), "line")
 
 
-def with_words(lines: DataFrame, least_words: int) -> DataFrame:
-    """Add ``words``, which are single characters where ``by_words`` is false."""
+def half_keys(words: str, by_words: bool, longer: tuple[int, ...] = (0, 1)) -> Column:
+    """Hashes of each half of a line, for the other half to hold the edit; see ``part_keys``."""
+    keys = []
+    for more in longer:
+        length = F.size(words) - more
+        half = F.shiftright(length, 1)
+        for j, rest in enumerate((F.slice(words, half + 1 + more, F.size(words)), F.slice(words, F.lit(1), half))):
+            keys.append(F.xxhash64(F.lit(by_words), length, F.lit(j), rest))
+    return F.array(*keys)
+
+
+def with_halves(lines: DataFrame, least_chars: int, least_words: int) -> DataFrame:
+    """Add ``halves``: the keys of each line's halves, or null for a line too short to have near ones."""
     words = F.split("line", " ")
-    return lines.withColumn("by_words", F.size(words) >= least_words).withColumn(
-        "words", F.when(F.col("by_words"), words).otherwise(F.split("line", "")))
+    by_words = F.size("words") >= least_words
+    halves = F.when(by_words, half_keys("words", True)).when(
+        F.size("words") == least_words - 1, F.concat(half_keys("chars", False), half_keys("words", True, (0,)))).otherwise(
+        half_keys("chars", False))
+    return (lines.withColumn("words", words).withColumn("chars", F.when(~by_words, F.split("line", "")))
+            .withColumn("halves", F.when(F.length("line") >= least_chars, halves)).drop("words", "chars"))
+
+
+def in_units(lines: DataFrame, least_words: int) -> DataFrame:
+    """Lines as ``words``, which are single characters where ``by_words`` is false.
+
+    Lines one word short of ``least_words`` come in both forms: as words they
+    are only compared with lines that have one more (``only_whole``).
+    """
+    words, chars = F.split("line", " "), F.split("line", "")
+
+    def unit(by_words: bool, parts: Column, only_whole: bool = False) -> Column:
+        return F.struct(F.lit(by_words).alias("by_words"), F.lit(only_whole).alias("only_whole"), parts.alias("words"))
+
+    units = F.when(F.size(words) >= least_words, F.array(unit(True, words))).when(
+        F.size(words) == least_words - 1, F.array(unit(False, chars), unit(True, words, True))).otherwise(
+        F.array(unit(False, chars)))
+    return lines.withColumn("unit", F.explode(units)).select("hash", "first", "unit.*")
 
 
 def without(start: Column, end: Column) -> Column:
-    """The words but for those from ``start`` (from 0) up to ``end``, as text."""
-    kept = F.concat(F.slice("words", F.lit(1), start), F.slice("words", end + 1, F.size("words")))
-    return F.array_join(kept, " ")
+    """The words but for those from ``start`` (from 0) up to ``end``."""
+    return F.concat(F.slice("words", F.lit(1), start), F.slice("words", end + 1, F.size("words")))
 
 
 def part_keys(parts: int) -> Column:
-    """(key, longer, start, end) for each part of the line: a hash of the line without it.
+    """(key, longer, start, end) for each part of the span from ``start`` to ``end``: a hash of the line without it.
 
     Lines one edit apart share a key of the part that holds the edit.  A line
     of n words is compared with lines of n words, and as the ``longer`` one,
     whose part has a word more, with lines of n - 1 words.
     """
-    def keys(longer: int) -> Column:
-        length = F.size("words") - longer
+    more = F.col("longer").cast("int")
+    length = F.col("end") - F.col("start") - more
 
-        def part(j: Column) -> Column:
-            start, end = F.floor(j * length / parts).cast("int"), F.floor((j + 1) * length / parts).cast("int") + longer
-            return F.struct(F.xxhash64("by_words", length, j, without(start, end)).alias("key"),
-                            F.lit(bool(longer)).alias("longer"), start.alias("start"), end.alias("end"))
+    def part(j: Column) -> Column:
+        start = F.col("start") + F.floor(j * length / parts).cast("int")
+        end = F.col("start") + F.floor((j + 1) * length / parts).cast("int")
+        return F.struct(F.xxhash64("by_words", F.size("words") - more, start, end, without(start, end + more)).alias("key"),
+                        F.col("longer"), start.alias("start"), (end + more).alias("end"))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
-
-    return F.concat(keys(0), keys(1))
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
 
 
 def sharing(keyed: DataFrame) -> DataFrame:
@@ -103,6 +139,25 @@ def sharing(keyed: DataFrame) -> DataFrame:
     return keyed.join(shared, "key")
 
 
+def edited_spans(known: DataFrame) -> DataFrame:
+    """(hash, by_words, longer, start, end): short spans without which a line equals another one.
+
+    Spans are cut into parts until they are short, so the work grows with a
+    line's length, not with its square.
+    """
+    sides = F.when(F.col("only_whole"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    spans = known.select("hash", "by_words", "words", F.explode(sides).alias("longer"), F.lit(0).alias("start"),
+                         F.size("words").alias("end"))
+    short = F.col("end") - F.col("start") - F.col("longer").cast("int") <= SPAN
+    found = []
+    while not found or not spans.isEmpty():
+        parts = sharing(spans.select("hash", "by_words", F.explode(part_keys(PARTS)).alias("part"))
+                        .select("hash", "by_words", "part.*")).drop("key").checkpoint()
+        found.append(parts.where(short))
+        spans = parts.where(~short).join(known.select("hash", "by_words", "words"), ["hash", "by_words"])
+    return reduce(DataFrame.union, found)
+
+
 def one_edit_apart(a: str, b: str) -> Column:
     """Whether two word lists are equal but for one word replaced, added or left out."""
     differ = F.expr(f"array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false)").cast("int")
@@ -117,32 +172,34 @@ def near_lines(lines: DataFrame, distinct: DataFrame, least_words: int) -> DataF
     """(hash, until): lines with an earlier line one edit away, and the place of the earliest."""
     halves = distinct.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("key"))
     candidates = sharing(halves).select("hash").distinct().checkpoint()
-    known = with_words(lines.join(measured(candidates, 40), "hash").groupBy("hash")
-                       .agg(F.min("at").alias("first"), F.min("line").alias("line")), least_words).drop("line").checkpoint()
-    parts = sharing(known.select("hash", F.explode(part_keys(PARTS)).alias("part")).select("hash", "part.*"))
+    known = in_units(lines.join(measured(candidates, F.lit(40)), "hash").groupBy("hash")
+                     .agg(F.min("at").alias("first"), F.min("line").alias("line")), least_words).checkpoint()
 
     # A line without one word meets lines that lack a word at the same place,
     # which are one replacement away, and whole lines that are a word shorter.
     def variant(i: Column) -> Column:
-        text = without(i, i + 1)
-        return F.when(F.col("longer"), F.struct(F.xxhash64("by_words", text).alias("key"), F.lit("lacking").alias("side"))).otherwise(
-            F.struct(F.xxhash64("by_words", text, i).alias("key"), F.lit("replaced").alias("side")))
-
-    whole = F.struct(F.xxhash64("by_words", F.array_join("words", " ")).alias("key"), F.lit("whole").alias("side"))
-    places = F.when(F.col("end") > F.col("start"), F.sequence("start", F.col("end") - 1)).otherwise(F.array().cast("array<int>"))
-    sides = (parts.drop("key").join(known, "hash")
-             .select("hash", "first", F.explode(F.concat(F.array(whole), F.transform(places, variant))).alias("s"))
-             .select("hash", "first", "s.*").distinct().checkpoint())
+        rest = without(i, i + 1)
+        return F.when(F.col("longer"), F.struct(F.xxhash64("by_words", rest).alias("key"), F.lit("lacking").alias("side"))).otherwise(
+            F.struct(F.xxhash64("by_words", rest, i).alias("key"), F.lit("replaced").alias("side")))
+
+    whole = F.struct(F.xxhash64("by_words", "words").alias("key"), F.lit("whole").alias("side"))
+    places = F.when((F.col("end") > F.col("start")) & ~F.col("only_whole"), F.sequence("start", F.col("end") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    unit = ["hash", "by_words"]
+    sides = (edited_spans(known).join(known, unit)
+             .select(*unit, "first", F.explode(F.concat(F.array(whole), F.transform(places, variant))).alias("s"))
+             .select(*unit, "first", "s.*").distinct().checkpoint())
     line = F.struct("first", "hash")
     meeting = sides.groupBy("key").agg(*[F.min(F.when(F.col("side") == side, line)).alias(side)
                                          for side in ("whole", "lacking", "replaced")])
     other = F.when(F.col("side") == "whole", F.col("lacking")).when(
         F.col("side") == "lacking", F.col("whole")).otherwise(F.col("replaced"))
     found = (sides.join(meeting, "key").withColumn("other", other).where("other.first < first")
-             .groupBy("hash").agg(F.min("other").alias("other")))
-    words = known.select("hash", "words")
-    return (found.join(words, "hash").join(words.select(F.col("hash").alias("_hash"), F.col("words").alias("_words")),
-                                           F.col("other.hash") == F.col("_hash"))
+             .groupBy(*unit).agg(F.min("other").alias("other")))
+    words = known.select(*unit, "words")
+    others = words.select(F.col("hash").alias("_hash"), F.col("by_words").alias("_by_words"), F.col("words").alias("_words"))
+    return (found.join(words, unit)
+            .join(others, (F.col("other.hash") == F.col("_hash")) & (F.col("by_words") == F.col("_by_words")))
             .where(one_edit_apart("words", "_words")).select("hash", F.col("other.first").alias("until")))
 
 
@@ -156,16 +213,15 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least
     keyed = docs.drop("n_lines", "n_removed").withColumns({
         "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_row": F.xxhash64("doc_id", "text")})
     lines = text_lines(keyed)
-    distinct = (with_words(lines, least_words)
-                .withColumn("halves", F.when(F.length("line") >= least_chars, F.transform(part_keys(2), lambda part: part["key"])))
+    distinct = (with_halves(lines, least_chars, least_words)
                 .groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("copies"),
                                      F.min("halves").alias("halves")).checkpoint())
     limits = (distinct.where("copies > 1").select("hash", F.col("first").alias("until"))
               .union(near_lines(lines, distinct, least_words)).groupBy("hash").agg(F.min("until").alias("until")).checkpoint())
-    removed = (lines.select("at", "hash").join(measured(limits, 80), "hash").where("at > until")
+    removed = (lines.select("at", "hash").join(measured(limits, F.lit(80)), "hash").where("at > until")
                .groupBy("at._doc", "at._row").agg(F.collect_set("at._line").alias("_removed")).checkpoint())
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
-    return (keyed.join(measured(removed, 120), ["_doc", "_row"], "left").withColumn("_lines", F.split("text", "\n"))
+    return (keyed.join(measured(removed, 120 + 4 * F.size("_removed")), ["_doc", "_row"], "left").withColumn("_lines", F.split("text", "\n"))
             .withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")),
                           "n_removed": F.coalesce(F.size("_removed"), F.lit(0)),
                           "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 from math import log10
@@ -96,6 +97,11 @@ def test_repeated_lines_go(spark):
         others = [x for n in (size - 1, size, size + 1) for x in kinds.get((by_words, n), [])]
         for parts, line in some:
             until[line] = min(first[other] for near, other in others if one_word_apart(parts, near))
+    edge = lines.LEAST_WORDS - 1
+    for line in (x for x in first if len(x.split()) == edge and len(x) >= lines.LEAST_CHARS):
+        for parts, longer in kinds.get((True, edge + 1), []):
+            if one_word_apart(line.split(), parts):
+                until[line], until[longer] = min(until[line], first[longer]), min(until[longer], first[line])
 
     def stays(doc, k, line):
         return not line.strip() or (order(doc), k) <= until[" ".join(line.split())]
@@ -116,6 +122,26 @@ def test_short_and_unspaced_lines_go_too(spark):
     assert found == {0: rows[0][1], 1: "\n".join(pair[1] for pair in others)}
 
 
+def test_lines_around_the_word_limit_are_compared(spark):
+    # Made-up lines of seven and eight words, and of seven that differ by a word.
+    texts = ["alpha beta gamma delta epsilon zeta eta", "alpha beta gamma delta middle epsilon zeta eta",
+             "alpha beta other delta epsilon zeta eta", "one two three four five six seven eight",
+             "one two three four five six seven"]
+    found = lines.remove_repeated_lines(table(spark, [(i, t, None, None, None, None, None) for i, t in enumerate(texts)]))
+    assert {r.doc_id for r in found.collect() if r.n_removed} == {1, 4}
+
+
+@pytest.mark.parametrize("joined", [" ", ""])
+def test_very_long_lines_are_compared(spark, joined):
+    # Made-up lines of 30,000 words or characters: changed, longer by one, shorter by one, and changed twice.
+    draw = random.Random(9)
+    words = draw.choices("abcdefghijklmnop", k=30000)
+    texts = [words, words[:777] + ["X"] + words[778:], words[:29999] + ["X"] + words[29999:], words[1:],
+             ["X"] + words[1:20000] + ["Y"] + words[20001:]]
+    rows = [(i, joined.join(t), None, None, None, None, None) for i, t in enumerate(texts)]
+    assert {r.doc_id for r in lines.remove_repeated_lines(table(spark, rows)).collect() if r.n_removed} == {1, 2, 3}
+
+
 def test_near_duplicates_form_groups(spark):
     rows = [(r[0], split(r[1], lower=True)) for r in documents()]
     sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set()) for _, w in rows]
