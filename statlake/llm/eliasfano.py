@@ -40,7 +40,15 @@ class EliasFano:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Position of the first member not below each value."""
-        found = np.empty(len(values), np.int64)
+        return self._search(values)[0]
+
+    def index(self, values: np.ndarray) -> np.ndarray:
+        """Position of the first member equal to each value, or -1."""
+        found, equal = self._search(values)
+        return np.where(equal, found, -1)
+
+    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, equal = np.empty(len(values), np.int64), np.zeros(len(values), bool)
         for first in range(0, len(values), _AT_ONCE):
             part = values[first:first + _AT_ONCE].astype(np.uint64)
             high = (part >> self.width).astype(np.int64)
@@ -48,9 +56,12 @@ class EliasFano:
             start, stop = self._members_before(inside), self._members_before(inside + 1)
             low = (part & np.uint64((1 << int(self.width)) - 1)).astype(self.low.dtype)
             start = np.where(high > self.most, stop, start)
+            end = stop
             while (open_ := start < stop).any():
                 middle = (start + stop) // 2
                 below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
                 start, stop = np.where(below, middle + 1, start), np.where(open_ & ~below, middle, stop)
             found[first:first + _AT_ONCE] = start
-        return found
+            if len(self.low):
+                equal[first:first + _AT_ONCE] = (start < end) & (self.low[np.minimum(start, len(self.low) - 1)] == low)
+        return found, equal

@@ -1,19 +1,20 @@
 """Score texts with a language model learned from the corpus they belong to.
 
 The model gives each word, and the end of each text, a probability that
-depends on the word before it: counts of word pairs, smoothed towards counts
-of single words by a Dirichlet prior,
+depends on the two words before it.  Counts of three words in a row back off to
+counts of pairs, and these to counts of single words:
 
-    P(w | v) = (c(v, w) + strength * P(w)) / (c(v) + strength)
+    P(w | u, v) = (longer * c(u, v, w) + c(v, w) + strength * P(w)) / (longer * c(u, v) + c(v) + strength)
     P(w) = (c(w) + 1) / (tokens + distinct tokens + 1).
 
 Counts of a large corpus fit no single machine, so the model is spread by
-word: a shard holds all pairs that end in its words, as a two-level trie.  Its
-first level is the sorted words; its second, the contexts of each word, is an
-Elias-Fano sequence whose high bits point to the word and whose low bits are
-context hashes, with a quantised log probability for each.  The denominator
-depends on the word before alone, so the shard of that word can add it.  Texts
-thus travel to the model once, as hashes, and only their sums come back.
+word: a shard holds all contexts of its words, as a trie of three levels.  The
+first is the sorted words.  The second, the word before each, and the third,
+the word before that, are Elias-Fano sequences whose high bits point to the
+level above and whose low bits are context hashes; each entry has a quantised
+log weight.  The denominator depends on the context alone, which is a pair that
+the shard of its second word has, so that shard adds it.  Texts thus travel to
+the model once, as hashes, and only their sums come back.
 
 A word so common that it would fill a quarter of a shard has its pairs dealt
 to several; there are at most four such words per shard.
@@ -38,7 +39,8 @@ from statlake.llm.shards import PACKED, pack, shard_count, unpack
 from statlake.llm.words import text_slices, word_hashes
 
 STRENGTH = 200.0
-SHARD_TEXT_BYTES = 10 << 20
+LONGER = 20.0
+SHARD_TEXT_BYTES = 7 << 20
 COMMON = SHARD_TEXT_BYTES // 24  # a quarter of a shard's words
 END, BEGIN = np.uint64(1), np.uint64(2)
 LEVELS = (1 << 16) - 1
@@ -47,8 +49,8 @@ _COUNT = np.dtype([("word", "<u8"), ("count", "<i8")])
 _DOC = np.dtype([("doc_id", "<i8"), ("known_id", "?"), ("train", "?"), ("tokens", "<i8")])
 _SUMS = np.dtype([("base", "<f8"), ("score", "<f4"), ("known", "<u4")])
 _DOC_BITS = 31
-_TO_SHARDS = "shard int, batch long, n_docs int, words binary, counts binary, pairs binary, docs binary"
-_FROM_SHARDS = "batch long, sums binary, docs binary"
+_TO_SHARDS = "shard int, batch long, n_docs int, words binary, counts binary, pairs binary, farther binary, docs binary"
+_FROM_SHARDS = "batch long, present binary, sums binary, docs binary"
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double")
 
@@ -87,42 +89,60 @@ def count_words(docs: DataFrame, shards: int) -> tuple[int, int, np.ndarray]:
         common["word"], common["count"] = words[counts > COMMON], counts[counts > COMMON]
         return pa.table({"tokens": [int(counts.sum())], "words": [len(words)], "common": [common.tobytes()]})
 
-    parts = (docs.where("train").select("text").mapInArrow(gather, PACKED).groupBy("shard")
+    parts = (docs.where("train").select("text").mapInArrow(gather, PACKED).repartition(2 * shards, "shard").groupBy("shard")
              .applyInArrow(add, "tokens long, words long, common binary").collect())
     common = np.concatenate([np.zeros(0, _COUNT), *[np.frombuffer(r["common"], _COUNT) for r in parts]])
     return sum(r["tokens"] for r in parts), sum(r["words"] for r in parts), np.sort(common, order="word")
 
 
-class PairTrie:
-    """Quantised log weights of words after contexts, for the words of one shard."""
-
-    def __init__(self, word: np.ndarray, context: np.ndarray, prior: np.ndarray):
-        """``word`` counts from 0; ``prior`` is the smoothing weight of each."""
-        keys, counts = np.unique(word.astype(np.uint64) << np.uint64(32) | context, return_counts=True)
-        weights = np.log10(counts + prior[(keys >> np.uint64(32)).astype(np.int64)])
-        self.least = weights.min(initial=0)
-        self.step = (weights.max(initial=0) - self.least) / LEVELS or 1.0
-        self.weights = np.rint((weights - self.least) / self.step).astype(np.uint16)
-        self.contexts = EliasFano(keys)
-        self.keys_low = self.contexts.low
-        self.word_ends = np.searchsorted(keys >> np.uint64(32), np.arange(len(prior)), side="right")
-        self.unseen = np.log10(prior)
-
-    def weigh(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Log weight of each word in its context, seen or not."""
-        found = self.contexts.find(word.astype(np.uint64) << np.uint64(32) | context)
-        inside = found < self.word_ends[word]
-        found = np.where(inside, found, 0)
-        seen = inside & (self.keys_low[found] == context) if len(self.weights) else inside
-        return np.where(seen, self.least + self.weights[found] * self.step, self.unseen[word]) if len(
-            self.weights) else self.unseen[word]
-
-
-def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH) -> DataFrame:
+class Quantised:
+    """Numbers in 16 bits each, evenly spaced between the least and the largest."""
+
+    def __init__(self, values: np.ndarray):
+        self.least = values.min(initial=np.inf) if len(values) else 0.0
+        self.step = (values.max(initial=self.least) - self.least) / LEVELS or 1.0
+        self.codes = np.rint((values - self.least) / self.step).astype(np.uint16)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.least + self.codes[at] * self.step
+
+
+class ContextTrie:
+    """Quantised log weights of the words of one shard after one and two words."""
+
+    def __init__(self, word: np.ndarray, before: np.ndarray, farther: np.ndarray, counts: np.ndarray,
+                 prior: np.ndarray, longer: float, strength: float):
+        """``word`` counts from 0; ``counts`` and ``prior`` are each word's count and smoothing weight."""
+        keys, pair, pairs = np.unique(word.astype(np.uint64) << np.uint64(32) | before, return_inverse=True, return_counts=True)
+        owner = (keys >> np.uint64(32)).astype(np.int64)
+        self.pairs = EliasFano(keys)
+        self.pair_weights = Quantised(np.log10(pairs + prior[owner]))
+        self.pair_contexts = Quantised(np.log10(longer * pairs + counts[owner] + strength))
+        keys, triples = np.unique(pair.astype(np.uint64) << np.uint64(32) | farther, return_counts=True)
+        pair = (keys >> np.uint64(32)).astype(np.int64)
+        self.triples = EliasFano(keys)
+        self.triple_weights = Quantised(np.log10(longer * triples + pairs[pair] + prior[owner[pair]]))
+        self.unseen, self.contexts = np.log10(prior), np.log10(counts + strength)
+
+    def weigh(self, word: np.ndarray, before: np.ndarray, farther: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log weight of each word after the two before it, and of the context that it makes for the next word."""
+        weight, context = self.unseen[word], self.contexts[word]
+        pair = self.pairs.index(word.astype(np.uint64) << np.uint64(32) | before)
+        seen = np.flatnonzero(pair >= 0)
+        pair = pair[seen]
+        weight[seen], context[seen] = self.pair_weights[pair], self.pair_contexts[pair]
+        triple = self.triples.index(pair.astype(np.uint64) << np.uint64(32) | farther[seen])
+        known = triple >= 0
+        weight[seen[known]] = self.triple_weights[triple[known]]
+        return weight, context
+
+
+def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH, longer: float = LONGER) -> DataFrame:
     """Token counts and log10 probabilities of every row's text.
 
     ``train`` says which rows to learn from.  ``score`` is the model's;
-    ``base_score`` uses the smoothed counts of single words only.
+    ``base_score`` uses the smoothed counts of single words only.  ``longer`` is
+    how much more a context of two words counts than one of one word.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     shards = shard_count(docs, SHARD_TEXT_BYTES)
@@ -136,6 +156,8 @@ def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH) -> D
             before = np.empty_like(words)
             before[:1], before[1:] = BEGIN, words[:-1]
             before[before == END] = BEGIN
+            farther = np.full_like(words, BEGIN)
+            farther[1:] = np.where(before[1:] == BEGIN, BEGIN, before[:-1])
             about = np.zeros(batch.num_rows, _DOC)
             about["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
             about["known_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
@@ -149,17 +171,17 @@ def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH) -> D
                 parts = np.where(common["word"][at] == words, common["count"][at] // COMMON + 1, 1)
                 shard = (shard + (before >> np.uint64(32)).astype(np.int64) % parts) % shards
             order = np.lexsort((words, shard)) if len(common) else np.argsort(words)
-            words, pairs, shard = words[order], pairs[order], shard[order]
+            words, pairs, farther, shard = words[order], pairs[order], farther[order].astype("<u4"), shard[order]
             bounds = [*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)]
             rows = []
             for a, b in zip(bounds, bounds[1:]):
                 first = np.flatnonzero(np.diff(words[a:b], prepend=words[a] + np.uint64(1)))
                 rows.append((int(shard[a]), (TaskContext.get().partitionId() << 32) + number, batch.num_rows,
                              words[a:b][first].tobytes(), np.diff(first, append=b - a).astype("<u4").tobytes(),
-                             pairs[a:b].tobytes(), None if rows else about.tobytes()))
+                             pairs[a:b].tobytes(), farther[a:b].tobytes(), None if rows else about.tobytes()))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4))],
-                names=["shard", "batch", "n_docs", "words", "counts", "pairs", "docs"])
+                pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5))],
+                names=["shard", "batch", "n_docs", "words", "counts", "pairs", "farther", "docs"])
 
     def score(table: pa.Table) -> pa.Table:
         pairs = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["pairs"]]
@@ -173,31 +195,38 @@ def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH) -> D
         if len(common):
             at = np.minimum(np.searchsorted(common["word"], names), len(common) - 1)
             counts = np.where(common["word"][at] == names, common["count"][at], counts)
-        trie = PairTrie(word[learn], context[learn], strength * (counts + 1) / room)
-        after = np.where(names == END, 0, np.log10(counts + strength))
-        gained = trie.weigh(word, context) - after[word]
-        base, known, sums, at = np.log10(counts + 1)[word], (counts > 0)[word], [], 0
+        farther = unpack(table, np.dtype("<u4"), "farther")
+        trie = ContextTrie(word[learn], context[learn], farther[learn], counts, strength * (counts + 1) / room, longer, strength)
+        gained, after = trie.weigh(word, context, farther)
+        gained -= np.where(names[word] == END, 0, after)
+        base, known, present, sums, at = np.log10(counts + 1)[word], (counts > 0)[word], [], [], 0
         for size, docs_here in zip(sizes, table["n_docs"].to_pylist()):
             here = slice(at, at + size)
             part = np.zeros(docs_here, _SUMS)
             for name, values in (("base", base), ("score", gained), ("known", known)):
                 part[name] = np.bincount(row[here], values[here], docs_here)
-            sums.append(part.tobytes())
+            some = np.bincount(row[here], minlength=docs_here) > 0
+            present.append(np.packbits(some).tobytes())
+            sums.append(part[some].tobytes())
             at += size
-        return pa.table([table["batch"], pa.array(sums, pa.binary()), table["docs"]], names=["batch", "sums", "docs"])
+        return pa.table([table["batch"], pa.array(present, pa.binary()), pa.array(sums, pa.binary()), table["docs"]],
+                        names=["batch", "present", "sums", "docs"])
 
     def add(table: pa.Table) -> pa.Table:
         about = unpack(table, _DOC, "docs")
-        sums = [np.frombuffer(x.as_buffer(), _SUMS) for x in table["sums"]]
-        base, gained, known = (np.sum([x[name] for x in sums], axis=0, dtype=np.float64) for name in _SUMS.names)
+        base, gained, known = totals = np.zeros((3, len(about)))
+        for some, sums in zip(table["present"], table["sums"]):
+            here = np.unpackbits(np.frombuffer(some.as_buffer(), np.uint8), count=len(about)).astype(bool)
+            part = np.frombuffer(sums.as_buffer(), _SUMS)
+            totals[:, here] += [part[name] for name in _SUMS.names]
         return pa.table([
             pa.array(about["doc_id"], mask=~about["known_id"]), pa.array(~about["train"]), pa.array(about["tokens"]),
             pa.array(known.astype(np.int64)), pa.array(np.full(len(about), total)),
-            pa.array(base - about["tokens"] * np.log10(room)), pa.array(gained - np.log10(texts + strength))],
+            pa.array(base - about["tokens"] * np.log10(room)), pa.array(gained - np.log10((longer + 1) * texts + strength))],
             names=[part.split()[0] for part in _SCORES.split(", ")])
 
-    return (docs.mapInArrow(gather, _TO_SHARDS).groupBy("shard").applyInArrow(score, _FROM_SHARDS)
-            .groupBy("batch").applyInArrow(add, _SCORES))
+    return (docs.mapInArrow(gather, _TO_SHARDS).repartition(2 * shards, "shard").groupBy("shard").applyInArrow(score, _FROM_SHARDS)
+            .repartition(2 * shards, "batch").groupBy("batch").applyInArrow(add, _SCORES))
 
 
 def text_scores_query(spark: SparkSession, sf_dir: str) -> DataFrame:

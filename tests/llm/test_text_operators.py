@@ -218,17 +218,20 @@ def test_scores_follow_the_formula(spark, monkeypatch, common):
     monkeypatch.setattr(scoring, "COMMON", common)
     rows = [(r[0], [*split(r[1], lower=True), None]) for r in documents()]
     train = [doc is None or zlib.crc32(str(doc).encode()) % 7 != 2 for doc, _ in rows]
-    single, pairs = Counter(), Counter()
+    single, pairs, triples, contexts = Counter(), Counter(), Counter(), Counter()
     for (_, words), learn in zip(rows, train):
         if learn:
             single.update(words)
             pairs.update(zip([0, *words], words))
+            triples.update(zip([0, 0, *words], [0, *words], words))
+            contexts.update(zip([0, 0, *words], [0, *words][:len(words)]))
     total, room = sum(single.values()), sum(single.values()) + len(single) + 1
     before = single | {0: sum(train)}
     want = []
     for (doc, words), learn in zip(rows, train):
         prior = [(single[w] + 1) / room for w in words]
-        score = sum(log10((pairs[v, w] + 200 * p) / (before.get(v, 0) + 200)) for v, w, p in zip([0, *words], words, prior))
+        score = sum(log10((20 * triples[u, v, w] + pairs[v, w] + 200 * p) / (20 * contexts[u, v] + before.get(v, 0) + 200))
+                    for u, v, w, p in zip([0, 0, *words], [0, *words], words, prior))
         want.append((order(doc), not learn, len(words), sum(single[w] > 0 for w in words), total, sum(map(log10, prior)), score))
     found = scoring.score_texts(table(spark), ~language.held_out(parts=7, part=2)).collect()
     found = sorted((order(r[0]), *r[1:]) for r in found)
