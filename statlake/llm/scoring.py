@@ -48,8 +48,8 @@ LEVELS = (1 << 16) - 1
 _COUNT = np.dtype([("word", "<u8"), ("count", "<i8")])
 _DOC = np.dtype([("doc_id", "<i8"), ("known_id", "?"), ("train", "?"), ("tokens", "<i8")])
 _SUMS = np.dtype([("base", "<f8"), ("score", "<f4"), ("known", "<u4")])
-_DOC_BITS = 31
-_TO_SHARDS = "shard int, batch long, n_docs int, words binary, counts binary, pairs binary, farther binary, docs binary"
+_ROW_BITS = 15  # a token names its text, and whether to learn from it, in 16 bits
+_TO_SHARDS = "shard int, batch long, n_docs int, words binary, counts binary, before binary, farther binary, rows binary, docs binary"
 _FROM_SHARDS = "batch long, present binary, sums binary, docs binary"
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double")
@@ -151,7 +151,8 @@ def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH, long
     room = total + distinct + 1
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches, "text")):
+        few = (batch.slice(at, 1 << _ROW_BITS) for batch in batches for at in range(0, batch.num_rows, 1 << _ROW_BITS))
+        for number, batch in enumerate(text_slices(few, "text")):
             words, row = tokens(batch["text"])
             before = np.empty_like(words)
             before[:1], before[1:] = BEGIN, words[:-1]
@@ -163,41 +164,40 @@ def score_texts(docs: DataFrame, train: Column, strength: float = STRENGTH, long
             about["known_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             about["train"] = batch["train"].to_numpy(zero_copy_only=False)
             about["tokens"] = np.bincount(row, minlength=batch.num_rows)
-            pairs = ((before & np.uint64(0xFFFFFFFF)) << np.uint64(32) | about["train"][row].astype(np.uint64)
-                     << np.uint64(_DOC_BITS) | row.astype(np.uint64))
+            marked = (about["train"][row].astype("<u2") << _ROW_BITS) | row.astype("<u2")
             shard = _shard_of(words, shards)
             if len(common):
                 at = np.minimum(np.searchsorted(common["word"], words), len(common) - 1)
                 parts = np.where(common["word"][at] == words, common["count"][at] // COMMON + 1, 1)
                 shard = (shard + (before >> np.uint64(32)).astype(np.int64) % parts) % shards
             order = np.lexsort((words, shard)) if len(common) else np.argsort(words)
-            words, pairs, farther, shard = words[order], pairs[order], farther[order].astype("<u4"), shard[order]
+            words, shard, marked = words[order], shard[order], marked[order]
+            before, farther = before[order].astype("<u4"), farther[order].astype("<u4")
             bounds = [*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)]
             rows = []
             for a, b in zip(bounds, bounds[1:]):
                 first = np.flatnonzero(np.diff(words[a:b], prepend=words[a] + np.uint64(1)))
                 rows.append((int(shard[a]), (TaskContext.get().partitionId() << 32) + number, batch.num_rows,
                              words[a:b][first].tobytes(), np.diff(first, append=b - a).astype("<u4").tobytes(),
-                             pairs[a:b].tobytes(), farther[a:b].tobytes(), None if rows else about.tobytes()))
+                             before[a:b].tobytes(), farther[a:b].tobytes(), marked[a:b].tobytes(),
+                             None if rows else about.tobytes()))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5))],
-                names=["shard", "batch", "n_docs", "words", "counts", "pairs", "farther", "docs"])
+                pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 6))],
+                names=["shard", "batch", "n_docs", "words", "counts", "before", "farther", "rows", "docs"])
 
     def score(table: pa.Table) -> pa.Table:
-        pairs = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["pairs"]]
         words = np.repeat(unpack(table, np.dtype("<u8"), "words"), unpack(table, np.dtype("<u4"), "counts"))
         names, word = np.unique(words, return_inverse=True)
-        sizes, joined = [len(x) for x in pairs], np.concatenate(pairs)
-        context = joined >> np.uint64(32)
-        learn = (joined >> np.uint64(_DOC_BITS) & np.uint64(1)).astype(bool)
-        row = (joined & np.uint64((1 << _DOC_BITS) - 1)).astype(np.int64)
+        sizes = [len(x.as_buffer()) // 2 for x in table["rows"]]
+        marked = unpack(table, np.dtype("<u2"), "rows")
+        learn, row = marked >> _ROW_BITS == 1, marked & ((1 << _ROW_BITS) - 1)
+        before, farther = unpack(table, np.dtype("<u4"), "before"), unpack(table, np.dtype("<u4"), "farther")
         counts = np.bincount(word[learn], minlength=len(names))
         if len(common):
             at = np.minimum(np.searchsorted(common["word"], names), len(common) - 1)
             counts = np.where(common["word"][at] == names, common["count"][at], counts)
-        farther = unpack(table, np.dtype("<u4"), "farther")
-        trie = ContextTrie(word[learn], context[learn], farther[learn], counts, strength * (counts + 1) / room, longer, strength)
-        gained, after = trie.weigh(word, context, farther)
+        trie = ContextTrie(word[learn], before[learn], farther[learn], counts, strength * (counts + 1) / room, longer, strength)
+        gained, after = trie.weigh(word, before, farther)
         gained -= np.where(names[word] == END, 0, after)
         base, known, present, sums, at = np.log10(counts + 1)[word], (counts > 0)[word], [], [], 0
         for size, docs_here in zip(sizes, table["n_docs"].to_pylist()):
