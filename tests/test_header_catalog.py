@@ -18,3 +18,10 @@ def test_spellings_of_a_known_header(spark):
         (7, 3, "uf", "UF", "uf", "uf", "uf_2"),
         (7, 4, "", "", "", "coluna_desconhecida", "coluna_desconhecida"),
     ]
+
+
+def test_a_filter_does_not_repeat_the_spelling_for_every_rule(spark):
+    files = spark.createDataFrame([(7, "a.csv", HEADER)], "file_id long, member string, header string")
+    accepted = B.benefit_files(files).where("status = 'ok'").select("file_id")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("translate(") <= 3
