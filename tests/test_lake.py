@@ -160,3 +160,8 @@ def zipped(name: str, text: str) -> bytes:
     with zipfile.ZipFile(out, "w") as z:
         z.writestr(name, text.encode("iso-8859-1"))
     return out.getvalue()
+
+
+def test_more_files_make_larger_batches_not_more():
+    assert [I.batch_count(n) for n in (0, 500, 501, 40_000)] == [1, 1, 2, I.MOST_BATCHES]
+    assert I.batch_count(7, files_per_batch=3) == 3
