@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,10 @@ def zipped(name: str, text: str) -> bytes:
 def test_more_files_make_larger_batches_not_more():
     assert [I.batch_count(n) for n in (0, 500, 501, 40_000)] == [1, 1, 2, I.MOST_BATCHES]
     assert I.batch_count(7, files_per_batch=3) == 3
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200).select(F.col("id").alias("file_id"), F.lit("x").alias("v"))
+    K.publish_by_file(rows, f"{scratch}/t")
+    tasks = {f.name.split("-")[1] for f in Path(f"{scratch}/t").rglob("part-*.parquet")}
+    assert len(tasks) > 1
