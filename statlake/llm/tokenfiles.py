@@ -43,9 +43,9 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK = 128
 PACKED_AS_IS = BLOCK * 9 // 10
-IDS_PER_SEGMENT = 1 << 20
+IDS_PER_SEGMENT = 1 << 18  # unpacking a segment takes some 40 bytes an id
 TEXT_BYTES_PER_FILE = 32 << 20
-SEGMENTS_PER_FILE = 64
+SEGMENTS_PER_FILE = 256
 MAGIC = 0x31534449
 EXCEPTION = np.dtype([("place", "u1"), ("value", "<u4")])
 
@@ -147,27 +147,62 @@ class WordPool:
     changing an id.
     """
 
-    MOST_IDS = 1 << 21  # then the pool starts anew
+    MOST_IDS = 1 << 20  # then the pool starts anew
+    LETTERS = "^[a-zA-ZÀ-ÖØ-öø-ÿ]+$"
+    JOINED = 500
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.model._resize_cache(0)  # the pool keeps the words
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(vocabulary.values()) + 1, bool)  # whether an id ends a word
+        if suffix:
+            self._closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
         self._number: dict[str, int] = {}
         self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each), encoded one by one."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _ids_of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_ids_of`, for words of letters only.
+
+        Each has one id that ends it, if the vocabulary marks such ids.  So
+        many are encoded as one text, in about half the time.
+        """
+        ids, sizes = [], []
+        for at in range(0, len(words), self.JOINED):
+            some = words[at:at + self.JOINED]
+            joined, = self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            found = np.array(joined.ids, np.uint32)
+            size = np.diff(np.flatnonzero(self._closes[found]) + 1, prepend=0)
+            if len(size) != len(some) or size.sum() != len(found):
+                found, size = self._ids_of(some)
+            ids.append(found)
+            sizes.append(size)
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([np.zeros(0, np.int64), *sizes])
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
         if len(self._ids) > self.MOST_IDS:
             self._clear()
-        new = [word for word in words if word not in self._number]
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._number.update(zip(new, range(len(self._sizes), len(self._sizes) + len(new))))
-        self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        letters = np.asarray(pc.match_substring_regex(words, self.LETTERS)).tolist()
+        words = words.to_pylist()
+        new: tuple[list[str], list[str]] = [], []
+        for word, plain in zip(words, letters):
+            if word not in self._number:
+                new[plain].append(word)
+        for some, encode in zip(new, (self._ids_of, self._ids_of_letters)):
+            ids, sizes = encode(some)
+            self._number.update(zip(some, range(len(self._sizes), len(self._sizes) + len(some))))
+            self._sizes, self._ids = np.concatenate([self._sizes, sizes]), np.concatenate([self._ids, ids])
         return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +210,7 @@ class WordPool:
         cut = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([a-zA-Z0-9À-ÖØ-öø-ÿ])([.,])", r"\1 \2")
         words = pc.ascii_split_whitespace(cut)
         coded = words.flatten().dictionary_encode()
-        numbers = self._numbers(coded.dictionary.to_pylist())
+        numbers = self._numbers(coded.dictionary)
         sizes, pool = np.append(self._sizes, 1), np.append(self._ids, np.uint32(end_id))
         ends = np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
         order = np.insert(numbers[np.asarray(coded.indices)], ends, len(sizes) - 1)
@@ -230,6 +265,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     the document, and ``ids`` holds its ids as little-endian 32-bit integers.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_pool.cache_clear()  # this worker may have written files before
         for batch in batches:
             for part, piece, content in zip(*batch.columns):
                 place = 0

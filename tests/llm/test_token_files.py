@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,17 @@ def test_narrow_blocks_with_a_few_wide_ids_stay_small():
     assert len(plain) < 0.8 * len(ids)  # about 4 bits an id, one exception and an index entry a block
 
 
+def test_a_full_segment_is_read_in_little_memory():
+    ids = np.random.default_rng(1).integers(0, 49408, T.IDS_PER_SEGMENT).astype(np.uint32)
+    segment, = T.segments(memoryview(T.pack_segment([1], np.array([len(ids)]), ids) + b"\n"))
+    tracemalloc.start()
+    try:
+        assert (segment.read() == ids).all()
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_ids_equal_those_of_the_whole_text():
     # Made-up strings of white space, marks, capitals and added tokens that could join across a cut.
     draw = random.Random(1)
