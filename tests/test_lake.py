@@ -173,3 +173,10 @@ def test_many_small_partitions_are_written_by_several_tasks(spark, scratch):
     K.publish_by_file(rows, f"{scratch}/t")
     tasks = {f.name.split("-")[1] for f in Path(f"{scratch}/t").rglob("part-*.parquet")}
     assert len(tasks) > 1
+
+
+def test_a_small_file_and_its_placeholder_are_written_as_one(spark, scratch):
+    ids = spark.range(20).select(F.col("id").alias("file_id"))
+    K.publish_by_file(ids.withColumn("line_no", F.lit(1)), f"{scratch}/t", "line_no", files=ids)
+    assert len(list(Path(f"{scratch}/t").rglob("part-*.parquet"))) == 20
+    assert spark.read.parquet(f"{scratch}/t").count() == 40
