@@ -52,3 +52,12 @@ def test_gold_is_the_same_without_a_broadcast(spark, data_root, monkeypatch):
     monkeypatch.setattr(B, "MOST_FILES_BROADCAST", 1)
     monkeypatch.setattr(B, "LINES_PER_CHUNK", 7)
     assert want == [H.spark_rows(q(spark, base)) for q in (B.gold_benefits_query, B.payment_file_audit_query)]
+
+
+def test_many_lines_are_spread_over_more_tasks_than_the_session_has_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(B, "LINES_PER_TASK", 100)
+    lines = spark.range(3000).selectExpr("0L AS file_id", "CAST(id AS INT) AS line_no", "'x' AS line")
+    columns = spark.createDataFrame([(0, "a")], "file_id long, kind string")
+    found = B.lines_with_columns(lines.union(lines), columns, copies=True).selectExpr("copies", "spark_partition_id() AS p")
+    assert found.distinct().count() > 30
+    assert found.where("copies = 2").count() == 3000
