@@ -61,3 +61,12 @@ def test_many_lines_are_spread_over_more_tasks_than_the_session_has_shuffle_part
     found = B.lines_with_columns(lines.union(lines), columns, copies=True).selectExpr("copies", "spark_partition_id() AS p")
     assert found.distinct().count() > 30
     assert found.where("copies = 2").count() == 3000
+
+
+def test_spells_of_many_lines_are_spread_and_the_same(spark, data_root, monkeypatch):
+    base = f"{data_root}/odd"
+    want = H.spark_rows(B.beneficiary_spells_query(spark, base))
+    monkeypatch.setattr(B, "LINES_PER_TASK", 100)
+    found = B.beneficiary_spells_query(spark, base)
+    assert "REPARTITION_BY_NUM" in plan(found).split("Window")[1].split("HashAggregate(keys=[file_id")[0]
+    assert H.spark_rows(found) == want
