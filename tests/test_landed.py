@@ -7,11 +7,14 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_landed as BL
 import helpers as H
 from statlake.plans import landed as L
 from statlake.plans.series import DatasetFailed
+from statlake.sources import archives as A
+from statlake.sources.workbook import csv_or_workbook_rows
 
 CASES = [("gold_revenue", L.gold_revenue_query, BL.revenue),
          ("gold_budget", L.gold_budget_query, BL.budget),
@@ -129,3 +132,12 @@ def test_sector_shares_add_up(spark, data_root):
         best = max(("agro", r.share_agro), ("industria", r.share_industria),
                    ("servicos", r.share_servicos), ("publico", r.share_publico), key=lambda p: p[1])
         assert r.setor_principal == best[0]
+
+
+def test_archives_of_one_split_are_read_by_several_tasks(spark):
+    # Made-up revenue entries for the test.
+    content = _zip([("a.csv", b"VALOR REALIZADO\r\n1,00\r\n")])
+    landed = _landed(spark, [(i, "receita", f"{i}.zip", None, len(content), content) for i in range(12)]).coalesce(1)
+    for read in (L.revenue_rows(landed), A.archive_listing(landed), csv_or_workbook_rows(landed)):
+        tasks = read.select("file_id", F.spark_partition_id().alias("task")).distinct().collect()
+        assert len(tasks) == 12 and len({r.task for r in tasks}) > 1
