@@ -180,3 +180,23 @@ def test_a_small_file_and_its_placeholder_are_written_as_one(spark, scratch):
     K.publish_by_file(ids.withColumn("line_no", F.lit(1)), f"{scratch}/t", "line_no", files=ids)
     assert len(list(Path(f"{scratch}/t").rglob("part-*.parquet"))) == 20
     assert spark.read.parquet(f"{scratch}/t").count() == 40
+
+
+def test_quarantined_lines_of_many_files_take_few_data_files_and_are_replaced(spark, scratch):
+    header = "MÊS REFERÊNCIA;MÊS COMPETÊNCIA;UF;CÓDIGO MUNICÍPIO SIAFI;NOME MUNICÍPIO;CPF;NIS;NOME;VALOR PARCELA"
+    files = spark.range(1, 41).select(
+        F.col("id").alias("file_id"), F.format_string("bolsa_familia/2019/201901_%d.zip", "id").alias("path"),
+        F.lit("a.csv").alias("member"), F.lit(header).alias("header"), F.lit(9).cast("long").alias("archive_bytes"),
+        F.lit(dt.datetime(2019, 5, 1)).alias("modified_at"))
+    # Made-up payments: a month that does not exist, and its correction.
+    lines = files.select("file_id", F.lit(1).alias("line_no"), F.lit("201913;201901;SP;0001;X;***;123;A;10,00").alias("line"))
+    lake = K.Lake(f"{scratch}/lake")
+    path = lake.table("quarantine", "gold_benefits")
+    assert R.load_benefit_files(R.Context(spark, "", lake, "1"), files, lines) == (40, 40)
+    assert K.read_current(spark, path).count() == 40
+    assert len(list(Path(path).rglob("part-*.parquet"))) < 40
+    right = lines.withColumn("line", F.replace("line", F.lit("201913"), F.lit("201901")))
+    R.load_benefit_files(R.Context(spark, "", lake, "2"), files.where("file_id <= 10"), right)
+    held = K.read_current(spark, path)
+    assert sorted(r.file_id for r in held.collect()) == list(range(11, 41))
+    assert {r.reason for r in held.collect()} == {"bad_month"}
