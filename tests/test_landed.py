@@ -141,3 +141,11 @@ def test_archives_of_one_split_are_read_by_several_tasks(spark):
     for read in (L.revenue_rows(landed), A.archive_listing(landed), csv_or_workbook_rows(landed)):
         tasks = read.select("file_id", F.spark_partition_id().alias("task")).distinct().collect()
         assert len(tasks) == 12 and len({r.task for r in tasks}) > 1
+
+
+def test_archive_rows_are_passed_on_in_bounded_batches():
+    rows = ((1, "a.csv", i, ["x"]) for i in range(A.BATCH_ROWS + 1))
+    batches = A.in_batches(rows, A.ROWS_ARROW)
+    assert next(batches).num_rows == A.BATCH_ROWS
+    assert next(batches).to_pylist() == [{"file_id": 1, "member": "a.csv", "line_no": A.BATCH_ROWS, "fields": ["x"]}]
+    assert next(batches, None) is None
